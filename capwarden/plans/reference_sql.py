@@ -1,0 +1,164 @@
+"""DuckDB statements that state what the model queries return.
+
+They run over the landed tables registered as views under their own names
+(``provider_sites``, ``capacity_reports``, ``feed_pages``, ``run_history``)
+and are used by the test-suite to check the Spark plans row for row.  Shared
+steps are written once as common table expressions and composed here.
+"""
+
+from __future__ import annotations
+
+from capwarden import specs
+
+_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _norm(x: str) -> str:
+    return _STRIP.format(x=f"upper({x})")
+
+
+_REGISTRY_FIRST = """
+reg_first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY numeroidentificacion ORDER BY ingest_ord) AS rn
+    FROM provider_sites) WHERE rn = 1
+)"""
+
+_DIM_PROVIDER = f"""
+dim_provider AS (
+  SELECT CAST(row_number() OVER (ORDER BY ingest_ord) AS BIGINT) AS provider_id,
+         codigoprestador AS provider_code, numeroidentificacion AS tax_id,
+         {_norm("coalesce(nombreprestador, 'NO REPORTA')")} AS provider_name,
+         {_norm("coalesce(claseprestador, 'NO REPORTA')")} AS provider_class,
+         {_norm("coalesce(naturalezajuridica, 'NO REPORTA')")} AS legal_nature,
+         municipiosede AS municipality_code
+  FROM reg_first
+)"""
+
+_DIM_DEPARTMENT = f"""
+dim_department AS (
+  SELECT department_code, {_norm("departamentodededesc")} AS department_name FROM (
+    SELECT substr(lpad(municipiosede, 5, '0'), 1, 2) AS department_code, departamentodededesc,
+           row_number() OVER (PARTITION BY substr(lpad(municipiosede, 5, '0'), 1, 2) ORDER BY ingest_ord) AS rn
+    FROM provider_sites WHERE municipiosede IS NOT NULL) WHERE rn = 1
+)"""
+
+_DIM_MUNICIPALITY = f"""
+dim_municipality AS (
+  SELECT municipiosede AS municipality_code, {_norm("municipiosededesc")} AS municipality_name,
+         substr(lpad(municipiosede, 5, '0'), 1, 2) AS department_code FROM (
+    SELECT municipiosede, municipiosededesc,
+           row_number() OVER (PARTITION BY municipiosede ORDER BY ingest_ord) AS rn
+    FROM provider_sites WHERE municipiosede IS NOT NULL) WHERE rn = 1
+)"""
+
+_UNITS = """CASE WHEN regexp_full_match(u, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              AND try_cast(u AS DOUBLE) > -2147483649 AND try_cast(u AS DOUBLE) < 2147483648
+             THEN CAST(trunc(try_cast(u AS DOUBLE)) AS INTEGER) ELSE 0 END"""
+
+_DATE = """coalesce(
+      CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?')
+           THEN try_cast(regexp_extract(d, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AS DATE) END,
+      CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(d, '%m/%d/%Y') AS DATE) END,
+      CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(d, '%d/%m/%Y') AS DATE) END,
+      CASE WHEN regexp_full_match(d, '[A-Za-z]{3} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{2}[AaPp][Mm]')
+           THEN CAST(try_strptime(d, '%b %d %Y %I:%M%p') AS DATE) END)"""
+
+_CAPACITY_TEXT = """
+cap_text AS (
+  SELECT *, regexp_replace(num_cantidad_capacidad_instalada, '^\\s+|\\s+$', '', 'g') AS u,
+         trim(regexp_replace(replace(fecha_corte, 'Fecha corte REPS: ', ''), '\\s+', ' ', 'g')) AS d
+  FROM capacity_reports
+)"""
+
+_CLEANED = f"""
+cleaned AS (
+  SELECT ingest_ord, nit_ips, nom_grupo_capacidad AS service_code, nom_descripcion_capacidad AS service_name,
+         {_UNITS} AS quantity, {_DATE} AS cutoff_date
+  FROM cap_text
+)"""
+
+_RESOLVED = """
+resolved AS (
+  SELECT c.*, p.provider_id FROM cleaned c LEFT JOIN dim_provider p ON c.nit_ips = p.tax_id
+)"""
+
+_FACT = """
+fact_capacity AS (
+  SELECT CAST(row_number() OVER (ORDER BY ingest_ord) AS BIGINT) AS capacity_id, provider_id, service_code,
+         service_name, quantity, cutoff_date, ingest_ord
+  FROM resolved WHERE provider_id IS NOT NULL
+)"""
+
+_REJECT_ROWS = """
+reject_rows AS (
+  SELECT CAST(row_number() OVER (ORDER BY ingest_ord) AS BIGINT) AS reject_id,
+         concat_ws(' | ', CASE WHEN nit_ips IS NULL OR nit_ips = '' THEN 'NIT_NULO_O_VACIO' END,
+                   'NIT_NO_EXISTE_EN_REPS', CASE WHEN quantity < 0 THEN 'CANTIDAD_NO_NUMERICA' END) AS reason,
+         *
+  FROM resolved WHERE provider_id IS NULL
+)"""
+
+_GEO = """
+geo AS (
+  SELECT p.provider_id, m.municipality_code, m.municipality_name, d.department_code, d.department_name
+  FROM dim_provider p JOIN dim_municipality m ON p.municipality_code = m.municipality_code
+  JOIN dim_department d ON m.department_code = d.department_code
+)"""
+
+MODEL_CTES = ",".join([_REGISTRY_FIRST, _DIM_PROVIDER, _DIM_DEPARTMENT, _DIM_MUNICIPALITY, _CAPACITY_TEXT,
+                       _CLEANED, _RESOLVED, _FACT, _REJECT_ROWS, _GEO])
+
+
+def with_model(select: str) -> str:
+    return f"WITH {MODEL_CTES}\n{select}"
+
+
+DIM_DEPARTMENT_SQL = with_model("SELECT department_code, department_name FROM dim_department")
+DIM_MUNICIPALITY_SQL = with_model("SELECT municipality_code, municipality_name, department_code FROM dim_municipality")
+DIM_PROVIDER_SQL = with_model("SELECT * FROM dim_provider")
+FACT_CAPACITY_SQL = with_model(
+    "SELECT capacity_id, provider_id, service_code, service_name, quantity, cutoff_date FROM fact_capacity")
+
+
+def rejects_sql(run_ts: str) -> str:
+    """Quarantine with a fixed batch time, written as a timestamp literal."""
+    return with_model(f"""
+SELECT reject_id, reason, 'capacity_reports' AS source_table,
+       '{{"tax_id":' || coalesce(to_json(nit_ips)::VARCHAR, 'null') ||
+       ',"service_code":' || coalesce(to_json(service_code)::VARCHAR, 'null') ||
+       ',"service_name":' || coalesce(to_json(service_name)::VARCHAR, 'null') ||
+       ',"quantity":' || CAST(quantity AS VARCHAR) ||
+       ',"cutoff_date":' || coalesce('"' || strftime(cutoff_date, '%Y-%m-%d') || '"', 'null') ||
+       ',"provider_id":null}}' AS payload,
+       TIMESTAMP '{run_ts}' AS rejected_at
+FROM reject_rows""")
+
+
+VIEW_PROVIDER_PROFILE_SQL = with_model("""
+SELECT p.provider_name, p.tax_id, p.provider_class, p.legal_nature, f.service_name, f.quantity, f.cutoff_date
+FROM fact_capacity f JOIN dim_provider p USING (provider_id)""")
+
+VIEW_FRESHNESS_STATUS_SQL = with_model("""
+SELECT p.provider_name, p.provider_class, f.service_name, f.quantity, f.cutoff_date,
+       CASE WHEN date_diff('day', f.cutoff_date, DATE '2027-01-01') > 365 THEN 'Información Desactualizada'
+            WHEN date_diff('day', f.cutoff_date, DATE '2027-01-01') > 180 THEN 'Requiere Actualización'
+            ELSE 'Información Vigente' END AS freshness
+FROM fact_capacity f JOIN dim_provider p USING (provider_id)""")
+
+VIEW_CAPACITY_BY_MUNICIPALITY_SQL = with_model("""
+SELECT g.department_name, g.municipality_name, min(f.service_name) AS service_name,
+       CAST(sum(f.quantity) AS BIGINT) AS total_units, CAST(count(DISTINCT f.provider_id) AS BIGINT) AS provider_count
+FROM fact_capacity f JOIN geo g USING (provider_id)
+GROUP BY g.department_name, g.municipality_name, rtrim(upper(f.service_name), ' ')""")
+
+
+def view_reject_summary_sql(run_ts: str) -> str:
+    return with_model(f"""
+SELECT 'capacity_reports' AS source_table, coalesce(reason, 'Error no categorizado') AS reason,
+       CAST(count(*) AS BIGINT) AS reject_count, TIMESTAMP '{run_ts}' AS last_rejected_at,
+       CAST(round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS DECIMAL(5,2)) AS percent
+FROM reject_rows GROUP BY reason""")
+
+
+_ = specs
