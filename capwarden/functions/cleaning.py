@@ -101,13 +101,20 @@ def units_outcome(c) -> Column:
     d = t.try_cast("double")
     number = t.rlike(DECIMAL_PATTERN)
     return (F.when(t.isNull(), F.lit("null"))
-            .when(t.rlike(r"^[0-9]+$") & (d < F.lit(INT_MAX + 1.0)), F.lit("digits"))
+            .when(t.rlike(r"^[0-9]+$"), F.lit("digits"))
             .when(number & ((d <= F.lit(INT_MIN - 1.0)) | (d >= F.lit(INT_MAX + 1.0))), F.lit("out_of_range"))
             .when(number & (d < 0), F.lit("negative"))
             .when(number, F.lit("fractional"))
             .otherwise(F.lit("junk")))
 
 
+def units_out_of_range(c) -> Column:
+    """True when a units text is a decimal number whose truncated value lies outside 32 bits."""
+    t = strip_outer(c)
+    d = t.try_cast("double")
+    return t.rlike(DECIMAL_PATTERN) & ((d <= F.lit(INT_MIN - 1.0)) | (d >= F.lit(INT_MAX + 1.0)))
+
+
 def clean_cutoff_text(c, prefix: str = CUTOFF_PREFIX) -> Column:
     """Removes the source prefix, collapses runs of white space and trims."""
     s = F.replace(_col(c), F.lit(prefix), F.lit(""))

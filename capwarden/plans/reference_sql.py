@@ -162,3 +162,87 @@ FROM reject_rows GROUP BY reason""")
 
 
 _ = specs
+
+_REGISTRY_ALL = ("ingest_ord",) + specs.REGISTRY_COLUMNS + ("loaded_at",)
+_CAPACITY_ALL = ("ingest_ord",) + specs.CAPACITY_COLUMNS + ("loaded_at",)
+_EXTRACTS = (("provider_sites", _REGISTRY_ALL), ("capacity_reports", _CAPACITY_ALL))
+
+PROFILE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST({n} AS INTEGER) AS column_count FROM {t}"
+    for t, n in (("provider_sites", 24), ("capacity_reports", 22), ("feed_pages", 8), ("run_history", 9)))
+
+_NULLS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM {t}"
+    for t, cols in _EXTRACTS for c in cols)
+
+PROFILE_NULLS_SQL = _NULLS
+
+TOP_NULL_COLUMNS_SQL = f"""
+SELECT table_name, CAST(rank AS INTEGER) AS rank, column_name, null_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY null_count DESC, column_name) AS rank
+  FROM ({_NULLS})) WHERE rank <= 10"""
+
+PROFILE_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{cmp}' AS comparison, "
+    f"CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cs)} FROM {t})) AS BIGINT)"
+    f" AS duplicate_rows"
+    for t, cols in _EXTRACTS
+    for cmp, cs in (("all_columns", cols), ("source_columns", [c for c in cols if c not in ("ingest_ord", "loaded_at")])))
+
+DEDUP_EXACT_SQL = "SELECT DISTINCT * FROM capacity_reports"
+
+CHECK_PRIMARY_KEY_SQL = with_model("\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column, CAST(count(*) - count({k}) AS BIGINT) AS null_keys,
+       CAST(count({k}) - count(DISTINCT {k}) AS BIGINT) AS repeated_keys,
+       CASE WHEN count(*) - count({k}) > 0 OR count({k}) - count(DISTINCT {k}) > 0 THEN 'FAILED' ELSE 'PASSED' END
+         AS status FROM {src}"""
+    for t, k, src in (("dim_department", "department_code", "dim_department"),
+                      ("dim_municipality", "municipality_code", "dim_municipality"),
+                      ("dim_provider", "provider_id", "dim_provider"),
+                      ("fact_capacity", "capacity_id", "fact_capacity"),
+                      ("rejects", "reject_id", "reject_rows"))))
+
+CHECK_FOREIGN_KEYS_SQL = with_model("\nUNION ALL\n".join(
+    f"""SELECT '{edge}' AS edge, CAST(count(*) AS BIGINT) AS missing,
+       CASE WHEN count(*) > 0 THEN 'FAILED' ELSE 'PASSED' END AS status
+       FROM {child} c WHERE c.{key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{key})"""
+    for edge, child, key, parent in (
+        ("dim_municipality.department_code", "dim_municipality", "department_code", "dim_department"),
+        ("dim_provider.municipality_code", "dim_provider", "municipality_code", "dim_municipality"),
+        ("fact_capacity.provider_id", "fact_capacity", "provider_id", "dim_provider"))))
+
+_BOUNDS = (("dim_department", "department_name", 150), ("dim_municipality", "municipality_name", 150),
+           ("dim_provider", "provider_name", 255), ("dim_provider", "provider_class", 100),
+           ("dim_provider", "legal_nature", 100), ("dim_provider", "tax_id", 20),
+           ("fact_capacity", "service_code", 100), ("fact_capacity", "service_name", 500))
+
+CHECK_COLUMN_BOUNDS_SQL = with_model("SELECT *, CASE WHEN over_limit > 0 THEN 'FAILED' ELSE 'PASSED' END AS status FROM ("
+    + "\nUNION ALL\n".join(
+        f"SELECT '{t}.{c}' AS column_name, CAST({n} AS BIGINT) AS limit_value, "
+        f"CAST(count(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) AS over_limit FROM {t}"
+        for t, c, n in _BOUNDS)
+    + """
+UNION ALL
+SELECT 'capacity_reports.num_cantidad_capacidad_instalada', CAST(2147483647 AS BIGINT),
+       CAST(count(*) FILTER (WHERE regexp_full_match(u, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            AND (try_cast(u AS DOUBLE) <= -2147483649 OR try_cast(u AS DOUBLE) >= 2147483648)) AS BIGINT)
+FROM cap_text)""")
+
+QUALITY_GATE_SQL = with_model("""
+, checks AS (
+  SELECT 'orphans' AS check_name, CAST(count(*) AS BIGINT) AS observed, CAST(0 AS BIGINT) AS expected
+  FROM fact_capacity f WHERE NOT EXISTS (SELECT 1 FROM dim_provider p WHERE p.provider_id = f.provider_id)
+  UNION ALL
+  SELECT 'null_provider_name', CAST(count(*) FILTER (WHERE provider_name IS NULL) AS BIGINT), 0 FROM dim_provider
+  UNION ALL
+  SELECT 'row_balance', CAST((SELECT count(*) FROM fact_capacity) + (SELECT count(*) FROM reject_rows) AS BIGINT),
+         CAST((SELECT count(*) FROM capacity_reports) AS BIGINT)
+), rated AS (
+  SELECT check_name, CASE WHEN check_name = 'row_balance' THEN
+           CASE WHEN observed <> expected THEN 'WARNING' ELSE 'PASSED' END
+         WHEN observed > 0 THEN 'FAILED' ELSE 'PASSED' END AS status, observed, expected FROM checks
+)
+SELECT * FROM rated
+UNION ALL
+SELECT 'summary', CASE WHEN bool_or(status = 'FAILED') THEN 'CON_ADVERTENCIAS' ELSE 'EXITOSO' END,
+       CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) FROM rated""").replace("FROM reject_rows)\n\n,", "FROM reject_rows)\n,")
