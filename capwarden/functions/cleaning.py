@@ -7,7 +7,10 @@ Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, functions as F, types as T
 
 # Fill values for missing attributes and missing reject reasons.
 NO_REPORT = "NO REPORTA"
@@ -50,12 +53,15 @@ def normalize_text(c) -> Column:
     return strip_outer(F.upper(_col(c)))
 
 
-def _fold_series(values):
-    import unicodedata
+def _fold_text(v):
+    if v is None:
+        return None
+    return "".join(ch for ch in unicodedata.normalize("NFD", v) if not unicodedata.combining(ch))
+
 
-    return values.map(
-        lambda v: None if v is None else "".join(
-            ch for ch in unicodedata.normalize("NFD", v) if not unicodedata.combining(ch)))
+@F.pandas_udf(T.StringType())
+def _fold_udf(values: pd.Series) -> pd.Series:
+    return values.map(_fold_text)
 
 
 def fold_accents(c) -> Column:
@@ -64,13 +70,7 @@ def fold_accents(c) -> Column:
     Spark has no Unicode normalisation function, so this is an Arrow-batched
     pandas UDF; apply it to distinct values after an aggregation, not to raw rows.
     """
-    import pandas as pd
-
-    @F.pandas_udf("string")
-    def fold(values: pd.Series) -> pd.Series:
-        return _fold_series(values)
-
-    return fold(_col(c))
+    return _fold_udf(_col(c))
 
 
 def parent_code(c) -> Column:

@@ -73,10 +73,10 @@ def build_dim_provider(registry: DataFrame, bucket_size: int = DEFAULT_BUCKET) -
     return keyed.select(*PROVIDER_COLUMNS)
 
 
-def clean_capacity(capacity: DataFrame) -> DataFrame:
-    """The fields the fact keeps, with units and cutoff date cleaned."""
+def clean_capacity(capacity: DataFrame, extra=()) -> DataFrame:
+    """The fields the fact keeps, with units and cutoff date cleaned; ``extra`` source columns ride along."""
     return capacity.select(
-        "ingest_ord", "nit_ips",
+        "ingest_ord", "nit_ips", *extra,
         F.col("nom_grupo_capacidad").alias("service_code"),
         F.col("nom_descripcion_capacidad").alias("service_name"),
         C.lenient_int("num_cantidad_capacidad_instalada").alias("quantity"),
@@ -147,15 +147,16 @@ class CapacityModel:
     """Lazily built tables of one warehouse run over a registry and a capacity extract."""
 
     def __init__(self, registry: DataFrame, capacity: DataFrame, run_ts=None,
-                 bucket_size: int = DEFAULT_BUCKET):
+                 bucket_size: int = DEFAULT_BUCKET, extra=()):
         self.registry = registry
         self.capacity = capacity
         self.run_ts = run_ts
         self.bucket_size = bucket_size
+        self.extra = tuple(extra)
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str, run_ts=None) -> "CapacityModel":
-        return cls(read_registry(spark, root), read_capacity(spark, root), run_ts)
+    def from_root(cls, spark: SparkSession, root: str, run_ts=None, extra=()) -> "CapacityModel":
+        return cls(read_registry(spark, root), read_capacity(spark, root), run_ts, extra=extra)
 
     @cached_property
     def dim_department(self) -> DataFrame:
@@ -171,7 +172,7 @@ class CapacityModel:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return clean_capacity(self.capacity)
+        return clean_capacity(self.capacity, self.extra)
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -181,7 +182,7 @@ class CapacityModel:
     def matched(self) -> DataFrame:
         """Fact rows without their surrogate key, for reports that do not need it."""
         return self.resolved.filter(F.col("provider_id").isNotNull()).select(
-            "ingest_ord", "provider_id", "service_code", "service_name", "quantity", "cutoff_date")
+            "ingest_ord", "provider_id", "service_code", "service_name", "quantity", "cutoff_date", *self.extra)
 
     @cached_property
     def fact_capacity(self) -> DataFrame:

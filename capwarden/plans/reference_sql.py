@@ -73,8 +73,8 @@ cap_text AS (
 
 _CLEANED = f"""
 cleaned AS (
-  SELECT ingest_ord, nit_ips, nom_grupo_capacidad AS service_code, nom_descripcion_capacidad AS service_name,
-         {_UNITS} AS quantity, {_DATE} AS cutoff_date
+  SELECT ingest_ord, nit_ips, departamento, c_digo_sede, nom_grupo_capacidad AS service_code,
+         nom_descripcion_capacidad AS service_name, {_UNITS} AS quantity, {_DATE} AS cutoff_date
   FROM cap_text
 )"""
 
@@ -86,7 +86,7 @@ resolved AS (
 _FACT = """
 fact_capacity AS (
   SELECT CAST(row_number() OVER (ORDER BY ingest_ord) AS BIGINT) AS capacity_id, provider_id, service_code,
-         service_name, quantity, cutoff_date, ingest_ord
+         service_name, quantity, cutoff_date, ingest_ord, c_digo_sede
   FROM resolved WHERE provider_id IS NOT NULL
 )"""
 
@@ -246,3 +246,160 @@ SELECT * FROM rated
 UNION ALL
 SELECT 'summary', CASE WHEN bool_or(status = 'FAILED') THEN 'CON_ADVERTENCIAS' ELSE 'EXITOSO' END,
        CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) FROM rated""").replace("FROM reject_rows)\n\n,", "FROM reject_rows)\n,")
+
+
+def _n(x: str) -> str:
+    return _norm(x)
+
+
+_AS_OF = "DATE '2027-01-01'"
+_FRESH = f"""CASE WHEN date_diff('day', cutoff_date, {_AS_OF}) > 365 THEN 'Información Desactualizada'
+            WHEN date_diff('day', cutoff_date, {_AS_OF}) > 180 THEN 'Requiere Actualización'
+            ELSE 'Información Vigente' END"""
+
+CAPACITY_BY_DEPARTMENT_SQL = with_model("""
+SELECT g.department_code, min(g.department_name) AS department_name, f.service_code,
+       CAST(sum(f.quantity) AS BIGINT) AS total_units, CAST(count(DISTINCT f.provider_id) AS BIGINT) AS provider_count,
+       CAST(count(*) AS BIGINT) AS line_count
+FROM fact_capacity f JOIN geo g USING (provider_id) GROUP BY g.department_code, f.service_code""")
+
+PROVIDER_CAPACITY_TOTALS_SQL = with_model("""
+SELECT provider_id, service_code, total_units, lines,
+       CASE WHEN sum(total_units) OVER (PARTITION BY provider_id) <> 0
+            THEN total_units / sum(total_units) OVER (PARTITION BY provider_id) END AS share
+FROM (SELECT provider_id, service_code, CAST(sum(quantity) AS BIGINT) AS total_units, CAST(count(*) AS BIGINT) AS lines
+      FROM fact_capacity GROUP BY provider_id, service_code)""")
+
+FRESHNESS_BY_DEPARTMENT_SQL = with_model(f"""
+SELECT g.department_code, {_FRESH} AS freshness, CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS units
+FROM fact_capacity f JOIN geo g USING (provider_id) GROUP BY ALL""")
+
+REJECTS_BY_REPORTED_DEPARTMENT_SQL = with_model(f"""
+, tagged AS (
+  SELECT {_n("departamento")} AS department,
+         CASE WHEN provider_id IS NULL THEN concat_ws(' | ',
+              CASE WHEN nit_ips IS NULL OR nit_ips = '' THEN 'NIT_NULO_O_VACIO' END, 'NIT_NO_EXISTE_EN_REPS',
+              CASE WHEN quantity < 0 THEN 'CANTIDAD_NO_NUMERICA' END) END AS reason
+  FROM resolved)
+SELECT department, reason, CAST(count(*) AS BIGINT) AS reject_count,
+       count(*) / (SELECT count(*) FROM tagged t WHERE t.department IS NOT DISTINCT FROM x.department) AS share
+FROM tagged x WHERE reason IS NOT NULL GROUP BY department, reason""").replace("\n\n,", "\n,")
+
+MULTI_SITE_PROVIDERS_SQL = """
+SELECT numeroidentificacion AS tax_id, CAST(count(DISTINCT lpad(municipiosede, 5, '0')) AS BIGINT) AS municipalities,
+       CAST(count(*) AS BIGINT) AS site_rows, arg_min(lpad(municipiosede, 5, '0'), ingest_ord) AS first_municipality
+FROM provider_sites WHERE numeroidentificacion IS NOT NULL
+GROUP BY numeroidentificacion HAVING count(DISTINCT lpad(municipiosede, 5, '0')) > 1"""
+
+TAX_ID_CONFLICTS_SQL = f"""
+WITH c AS (
+  SELECT numeroidentificacion AS tax_id, ingest_ord,
+         {_n("coalesce(nombreprestador, 'NO REPORTA')")} AS provider_name,
+         {_n("coalesce(claseprestador, 'NO REPORTA')")} AS provider_class,
+         {_n("coalesce(naturalezajuridica, 'NO REPORTA')")} AS legal_nature
+  FROM provider_sites WHERE numeroidentificacion IS NOT NULL),
+u AS (
+  SELECT tax_id, ingest_ord, 'provider_name' AS attribute, provider_name AS v FROM c
+  UNION ALL SELECT tax_id, ingest_ord, 'provider_class', provider_class FROM c
+  UNION ALL SELECT tax_id, ingest_ord, 'legal_nature', legal_nature FROM c)
+SELECT tax_id, attribute, CAST(count(DISTINCT v) AS BIGINT) AS variants, arg_min(v, ingest_ord) AS kept_value
+FROM u GROUP BY tax_id, attribute HAVING count(DISTINCT v) > 1"""
+
+UNMATCHED_TAX_ID_CANDIDATES_SQL = with_model("""
+, r AS (
+  SELECT nit_ips, regexp_replace(regexp_replace(nit_ips, '\\s+', '', 'g'), '-[0-9]$', '') AS candidate_key,
+         CAST(count(*) AS BIGINT) AS rejected_rows
+  FROM resolved WHERE provider_id IS NULL AND nit_ips IS NOT NULL AND nit_ips <> '' GROUP BY nit_ips),
+k AS (
+  SELECT regexp_replace(tax_id, '\\s+', '', 'g') AS key, min(tax_id) AS matched_tax_id
+  FROM dim_provider WHERE tax_id IS NOT NULL GROUP BY 1)
+SELECT r.nit_ips, r.candidate_key, k.matched_tax_id, r.rejected_rows FROM r LEFT JOIN k ON r.candidate_key = k.key
+""").replace("\n\n,", "\n,")
+
+MUNICIPALITY_CODE_COLLISIONS_SQL = with_model("""
+SELECT lpad(municipality_code, 5, '0') AS padded_code,
+       list(municipality_code ORDER BY municipality_code) AS codes,
+       list(municipality_name ORDER BY municipality_code) AS names
+FROM dim_municipality GROUP BY 1 HAVING count(*) > 1""")
+
+SERVICE_NAME_VARIANTS_SQL = with_model(f"""
+SELECT strip_accents({_n("service_name")}) AS fold_key, CAST(count(DISTINCT service_name) AS BIGINT) AS spellings,
+       CAST(count(DISTINCT rtrim(upper(service_name), ' ')) AS BIGINT) AS view_groups,
+       CAST(count(*) AS BIGINT) AS lines
+FROM fact_capacity GROUP BY 1 HAVING count(DISTINCT service_name) > 1""")
+
+TOP_PROVIDERS_PER_DEPARTMENT_SQL = with_model(f"""
+SELECT department_code, CAST(rank AS INTEGER) AS rank, provider_id, provider_name, beds FROM (
+  SELECT g.department_code, b.provider_id, p.provider_name, b.beds,
+         row_number() OVER (PARTITION BY g.department_code ORDER BY b.beds DESC, b.provider_id) AS rank
+  FROM (SELECT provider_id, CAST(sum(quantity) AS BIGINT) AS beds FROM fact_capacity
+        WHERE {_n("service_code")} = 'CAMAS' GROUP BY provider_id) b
+  JOIN geo g USING (provider_id) JOIN dim_provider p USING (provider_id))
+WHERE rank <= 10""")
+
+_DECIMAL = "regexp_full_match(u, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+
+QUANTITY_COERCION_AUDIT_SQL = with_model(f"""
+SELECT outcome, CAST(count(*) AS BIGINT) AS rows, CAST(sum(q) AS BIGINT) AS cleaned_units FROM (
+  SELECT CASE WHEN u IS NULL THEN 'null'
+              WHEN regexp_full_match(u, '[0-9]+') THEN 'digits'
+              WHEN {_DECIMAL} AND (try_cast(u AS DOUBLE) <= -2147483649 OR try_cast(u AS DOUBLE) >= 2147483648)
+                THEN 'out_of_range'
+              WHEN {_DECIMAL} AND try_cast(u AS DOUBLE) < 0 THEN 'negative'
+              WHEN {_DECIMAL} THEN 'fractional'
+              ELSE 'junk' END AS outcome,
+         {_UNITS} AS q
+  FROM cap_text) GROUP BY outcome""")
+
+CUTOFF_DATE_PARSE_AUDIT_SQL = with_model("""
+SELECT form, had_prefix, CAST(count(*) AS BIGINT) AS rows, min(dte) AS min_date, max(dte) AS max_date FROM (
+  SELECT CASE WHEN fecha_corte IS NULL THEN 'null'
+              WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?')
+                   AND try_cast(regexp_extract(d, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AS DATE) IS NOT NULL THEN 'iso'
+              WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND try_strptime(d, '%m/%d/%Y') IS NOT NULL
+                THEN 'm_d_y'
+              WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND try_strptime(d, '%d/%m/%Y') IS NOT NULL
+                THEN 'd_m_y'
+              WHEN regexp_full_match(d, '[A-Za-z]{3} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{2}[AaPp][Mm]')
+                   AND try_strptime(d, '%b %d %Y %I:%M%p') IS NOT NULL THEN 'month_name'
+              WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?')
+                   OR regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                   OR regexp_full_match(d, '[A-Za-z]{3} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{2}[AaPp][Mm]') THEN 'invalid'
+              ELSE 'unparsed' END AS form,
+         coalesce(starts_with(fecha_corte, 'Fecha corte REPS:'), false) AS had_prefix,
+         """ + _DATE + """ AS dte
+  FROM cap_text) GROUP BY form, had_prefix""")
+
+PROVIDER_MIX_BY_DEPARTMENT_SQL = with_model("""
+SELECT g.department_code, p.legal_nature, p.provider_class, CAST(count(*) AS BIGINT) AS providers
+FROM dim_provider p JOIN geo g USING (provider_id) GROUP BY ALL""")
+
+DEPARTMENT_CAPACITY_SHARE_SQL = with_model("""
+, d AS (SELECT g.department_code, f.service_code, CAST(sum(f.quantity) AS BIGINT) AS units
+        FROM fact_capacity f JOIN geo g USING (provider_id) GROUP BY ALL)
+SELECT department_code, service_code, units,
+       CASE WHEN sum(units) OVER (PARTITION BY service_code) <> 0
+            THEN CAST(round(CAST(units AS DECIMAL(38,0)) * 100 / sum(units) OVER (PARTITION BY service_code), 2)
+                      AS DECIMAL(5,2)) END AS percent
+FROM d""").replace("\n\n,", "\n,")
+
+CAPACITY_SITES_MISSING_IN_REGISTRY_SQL = """
+SELECT c_digo_sede, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT nit_ips) AS BIGINT) AS tax_ids
+FROM capacity_reports c WHERE c_digo_sede IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM provider_sites s WHERE s.codigohabilitacionsede = c.c_digo_sede)
+GROUP BY c_digo_sede"""
+
+STALE_PROVIDERS_SQL = with_model(f"""
+SELECT f.provider_id, p.provider_name, max(cutoff_date) AS latest_cutoff,
+       CAST(date_diff('day', max(cutoff_date), {_AS_OF}) AS INTEGER) AS days_old, CAST(count(*) AS BIGINT) AS lines
+FROM fact_capacity f JOIN dim_provider p USING (provider_id)
+GROUP BY f.provider_id, p.provider_name
+HAVING max(cutoff_date) IS NULL OR date_diff('day', max(cutoff_date), {_AS_OF}) > 365""")
+
+CAPACITY_BY_SITE_MUNICIPALITY_SQL = with_model("""
+, sites AS (
+  SELECT codigohabilitacionsede AS c_digo_sede, lpad(arg_min(municipiosede, ingest_ord), 5, '0') AS site_municipality
+  FROM provider_sites WHERE codigohabilitacionsede IS NOT NULL GROUP BY 1)
+SELECT s.site_municipality, f.service_code, CAST(sum(f.quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT f.provider_id) AS BIGINT) AS providers
+FROM fact_capacity f LEFT JOIN sites s ON f.c_digo_sede = s.c_digo_sede GROUP BY ALL""").replace("\n\n,", "\n,")
