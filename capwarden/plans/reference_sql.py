@@ -73,7 +73,7 @@ cap_text AS (
 
 _CLEANED = f"""
 cleaned AS (
-  SELECT ingest_ord, nit_ips, departamento, c_digo_sede, nom_grupo_capacidad AS service_code,
+  SELECT ingest_ord, loaded_at, nit_ips, departamento, c_digo_sede, nom_grupo_capacidad AS service_code,
          nom_descripcion_capacidad AS service_name, {_UNITS} AS quantity, {_DATE} AS cutoff_date
   FROM cap_text
 )"""
@@ -403,3 +403,141 @@ CAPACITY_BY_SITE_MUNICIPALITY_SQL = with_model("""
 SELECT s.site_municipality, f.service_code, CAST(sum(f.quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(DISTINCT f.provider_id) AS BIGINT) AS providers
 FROM fact_capacity f LEFT JOIN sites s ON f.c_digo_sede = s.c_digo_sede GROUP BY ALL""").replace("\n\n,", "\n,")
+
+
+_PAGE_RECORDS = """
+chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset_id, page_offset ORDER BY attempt, fetch_id) AS rn_page
+    FROM feed_pages WHERE http_status = 200) WHERE rn_page = 1
+),
+recs AS (
+  SELECT dataset_id, page_offset + i AS record_ord, rec FROM (
+    SELECT dataset_id, page_offset, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i,
+           unnest(CAST(body AS JSON[])) AS rec
+    FROM chosen)
+)"""
+
+
+def _extract(columns) -> str:
+    return ", ".join(f"rec->>'{c}' AS {c}" for c in columns)
+
+
+_NEXT = f"""{_PAGE_RECORDS},
+next_registry AS (
+  SELECT record_ord, {_extract(specs.REGISTRY_COLUMNS)} FROM recs WHERE dataset_id = '{specs.REGISTRY_DATASET}'
+),
+next_capacity AS (
+  SELECT record_ord, {_extract(specs.CAPACITY_COLUMNS)} FROM recs WHERE dataset_id = '{specs.CAPACITY_DATASET}'
+),
+next_provider AS (
+  SELECT record_ord, codigoprestador AS provider_code, numeroidentificacion AS tax_id,
+         {_norm("coalesce(nombreprestador, 'NO REPORTA')")} AS provider_name,
+         {_norm("coalesce(claseprestador, 'NO REPORTA')")} AS provider_class,
+         {_norm("coalesce(naturalezajuridica, 'NO REPORTA')")} AS legal_nature,
+         municipiosede AS municipality_code
+  FROM (SELECT *, row_number() OVER (PARTITION BY numeroidentificacion ORDER BY record_ord) AS rn_first
+        FROM next_registry) WHERE rn_first = 1
+)"""
+
+
+def with_next(select: str) -> str:
+    return f"WITH {MODEL_CTES},{_NEXT}\n{select}"
+
+
+_CHANGED = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in
+                       ("legal_nature", "municipality_code", "provider_class", "provider_name"))
+_FIELDS = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in
+                    ("legal_nature", "municipality_code", "provider_class", "provider_name"))
+
+REGISTRY_SNAPSHOT_DIFF_SQL = with_next(f"""
+SELECT coalesce(o.tax_id, n.tax_id) AS tax_id,
+       CASE WHEN o.tax_id IS NULL THEN 'added' WHEN n.tax_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN o.tax_id IS NULL OR n.tax_id IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE list_filter([{_FIELDS}], lambda x: x IS NOT NULL) END AS changed_fields
+FROM (SELECT * FROM dim_provider WHERE tax_id IS NOT NULL) o
+FULL JOIN (SELECT * FROM next_provider WHERE tax_id IS NOT NULL) n ON o.tax_id = n.tax_id
+WHERE o.tax_id IS NULL OR n.tax_id IS NULL OR {_CHANGED}""")
+
+_ATTRS = ("provider_code", "provider_name", "provider_class", "legal_nature", "municipality_code")
+
+PROVIDER_DIM_UPSERT_SQL = with_next(f"""
+SELECT o.provider_id, {", ".join(f"CASE WHEN n.record_ord IS NOT NULL THEN n.{a} ELSE o.{a} END AS {a}"
+                                 for a in _ATTRS[:1])}, o.tax_id,
+       {", ".join(f"CASE WHEN n.record_ord IS NOT NULL THEN n.{a} ELSE o.{a} END AS {a}" for a in _ATTRS[1:])}
+FROM dim_provider o LEFT JOIN next_provider n ON o.tax_id IS NOT DISTINCT FROM n.tax_id
+UNION ALL
+SELECT CAST((SELECT max(provider_id) FROM dim_provider) + row_number() OVER (ORDER BY n.record_ord) AS BIGINT),
+       n.provider_code, n.tax_id, n.provider_name, n.provider_class, n.legal_nature, n.municipality_code
+FROM next_provider n WHERE NOT EXISTS (SELECT 1 FROM dim_provider o WHERE o.tax_id IS NOT DISTINCT FROM n.tax_id)""")
+
+_KEEP = "provider_name, provider_class, legal_nature, municipality_code"
+
+PROVIDER_HISTORY_SCD2_SQL = with_next(f"""
+, pair AS (
+  SELECT o.tax_id AS o_tax, n.tax_id AS n_tax,
+         o.provider_name AS o_provider_name, o.provider_class AS o_provider_class,
+         o.legal_nature AS o_legal_nature, o.municipality_code AS o_municipality_code,
+         n.provider_name AS n_provider_name, n.provider_class AS n_provider_class,
+         n.legal_nature AS n_legal_nature, n.municipality_code AS n_municipality_code,
+         (o.tax_id IS NOT NULL AND n.tax_id IS NOT NULL AND ({_CHANGED})) AS changed
+  FROM (SELECT * FROM dim_provider WHERE tax_id IS NOT NULL) o
+  FULL JOIN (SELECT * FROM next_provider WHERE tax_id IS NOT NULL) n ON o.tax_id = n.tax_id)
+SELECT o_tax AS tax_id, 1 AS version_no, o_provider_name AS provider_name, o_provider_class AS provider_class,
+       o_legal_nature AS legal_nature, o_municipality_code AS municipality_code, DATE '2026-11-30' AS valid_from,
+       CASE WHEN changed THEN DATE '2026-12-31' END AS valid_to, NOT changed AS is_current
+FROM pair WHERE o_tax IS NOT NULL
+UNION ALL
+SELECT n_tax, CASE WHEN o_tax IS NULL THEN 1 ELSE 2 END, n_provider_name, n_provider_class, n_legal_nature,
+       n_municipality_code, DATE '2026-12-31', CAST(NULL AS DATE), true
+FROM pair WHERE changed OR o_tax IS NULL
+UNION ALL
+SELECT tax_id, 1, {_KEEP}, DATE '2026-11-30', CAST(NULL AS DATE), true FROM dim_provider WHERE tax_id IS NULL
+""").replace("\n\n,", "\n,")
+
+_LINE = ("nit_ips", "c_digo_sede", "nom_grupo_capacidad", "nom_descripcion_capacidad")
+_U = _UNITS.replace("u,", "u,")
+
+
+def _line_units(src: str) -> str:
+    return (f"SELECT {', '.join(_LINE)}, CAST(sum({_UNITS}) AS BIGINT) AS units FROM "
+            f"(SELECT *, regexp_replace(num_cantidad_capacidad_instalada, '^\\s+|\\s+$', '', 'g') AS u FROM {src}) "
+            f"GROUP BY ALL")
+
+
+CAPACITY_SNAPSHOT_DELTA_SQL = with_next(f"""
+SELECT o.nit_ips, o.c_digo_sede, o.nom_grupo_capacidad, o.nom_descripcion_capacidad,
+       o.units AS old_units, n.units AS new_units, CAST(n.units - o.units AS BIGINT) AS delta
+FROM ({_line_units("(SELECT DISTINCT * FROM capacity_reports)")}) o
+JOIN ({_line_units("next_capacity")}) n ON {" AND ".join(f"o.{k} IS NOT DISTINCT FROM n.{k}" for k in _LINE)}
+WHERE o.units <> n.units""")
+
+STAGING_APPEND_DEDUP_SQL = with_next(f"""
+SELECT i.record_ord, {", ".join(f"i.{c}" for c in specs.CAPACITY_COLUMNS)}
+FROM (SELECT min(record_ord) AS record_ord, {", ".join(specs.CAPACITY_COLUMNS)} FROM next_capacity GROUP BY ALL) i
+WHERE NOT EXISTS (SELECT 1 FROM capacity_reports e
+                  WHERE {" AND ".join(f"e.{c} IS NOT DISTINCT FROM i.{c}" for c in specs.CAPACITY_COLUMNS)})""")
+
+FACT_CAPACITY_INCREMENTAL_SQL = with_model("""
+, wm AS (SELECT max(logged_at) AS w FROM run_history
+         WHERE target = 'PIPELINE_GLOBAL' AND status IN ('EXITOSO', 'CON_ADVERTENCIAS'))
+SELECT CASE WHEN provider_id IS NOT NULL THEN 'fact' ELSE 'reject' END AS kind, ingest_ord, provider_id, quantity,
+       cutoff_date
+FROM resolved, wm WHERE wm.w IS NULL OR loaded_at > wm.w""").replace("\n\n,", "\n,")
+
+RUN_HISTORY_SUMMARY_SQL = """
+SELECT target, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE status = 'FALLIDO') AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE status = 'CON_ADVERTENCIAS') AS BIGINT) AS warned,
+       avg(CAST(duration_s AS DOUBLE)) AS mean_duration_s, max(duration_s) AS max_duration_s,
+       max(logged_at) FILTER (WHERE status IN ('EXITOSO', 'CON_ADVERTENCIAS')) AS last_success_at
+FROM run_history GROUP BY target"""
+
+UNFINISHED_RUNS_SQL = """
+WITH flagged AS (
+  SELECT *, CASE WHEN target = 'stg_registry' OR lag(target) OVER (ORDER BY log_id) IS NULL
+                      OR lag(target) OVER (ORDER BY log_id) = 'PIPELINE_GLOBAL' THEN 1 ELSE 0 END AS s
+  FROM run_history),
+numbered AS (SELECT *, sum(s) OVER (ORDER BY log_id ROWS UNBOUNDED PRECEDING) AS run_no FROM flagged)
+SELECT min(log_id) AS first_log_id, min(logged_at) AS started_at, list(target ORDER BY log_id) AS steps_done
+FROM numbered GROUP BY run_no HAVING count(*) FILTER (WHERE target = 'PIPELINE_GLOBAL') = 0"""
