@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -37,45 +38,70 @@ def _now() -> dt.datetime:
 
 
 class RunLogger:
-    """Appends one typed run-log row per step, with ids after the largest logged id."""
+    """Appends typed run-log rows with ids after the largest logged id; rows of steps that finish
+    together are appended in one write, in step order."""
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
         top = wh.run_log().agg(F.max("log_id").alias("m")).first().m
         self.next_id = (top or 0) + 1
 
-    def log(self, target, read, inserted, rejected, duration_s, status, message="None"):
-        row = (self.next_id, _now(), target, int(read), int(inserted), int(rejected), int(duration_s), status,
-               message)
-        self.wh.append_log(self.wh.spark.createDataFrame([row], specs.RUN_LOG_SCHEMA))
+    def row(self, target, read, inserted, rejected, duration_s, status, message="None"):
+        r = (self.next_id, _now(), target, int(read), int(inserted), int(rejected), int(duration_s), status, message)
         self.next_id += 1
+        return r
 
+    def append(self, rows) -> None:
+        self.wh.append_log(self.wh.spark.createDataFrame(list(rows), specs.RUN_LOG_SCHEMA))
 
-def stage(wh: Warehouse, name: str, raw: DataFrame, schema, version: str, id_column: str | None = None):
+    def log(self, *args, **kwargs) -> None:
+        self.append([self.row(*args, **kwargs)])
+
+
+def _parallel(jobs: dict) -> dict:
+    """Runs independent Spark actions from driver threads so their jobs overlap; re-raises the first error."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _timed(fn):
+    def run():
+        t = time.monotonic()
+        out = fn()
+        return out, time.monotonic() - t
+    return run
+
+
+def stage(wh: Warehouse, name: str, raw: DataFrame, schema, version: str, id_column: str | None = None,
+          publish: bool = True):
     """Lands an extract unchanged under its declared all-text schema as a new staging version.
 
     The column contract raises naming a missing column and drops extra ones;
-    the written version is recounted and published on its own, replacing the
-    staging table as a whole.
+    the written version is recounted and (unless the caller publishes several
+    together) published, replacing the staging table as a whole.
     """
     df = conform(raw, schema)
     if id_column:
         df = df.withColumnRenamed("ingest_ord", id_column)
     path, n = wh.write_version(name, df, version)
-    wh.publish({name: (path, n)}, f"{version}-{name}")
-    return wh.spark.read.parquet(path), n
+    if publish:
+        wh.publish({name: (path, n)}, f"{version}-{name}")
+    return path, n
 
 
-def stage_registry(wh: Warehouse, raw: DataFrame, version: str):
-    return stage(wh, "stg_registry", raw, specs.REGISTRY_SCHEMA, version, id_column="staging_id")
+def stage_registry(wh: Warehouse, raw: DataFrame, version: str, publish: bool = True):
+    return stage(wh, "stg_registry", raw, specs.REGISTRY_SCHEMA, version, "staging_id", publish)
 
 
-def stage_capacity(wh: Warehouse, raw: DataFrame, version: str):
-    return stage(wh, "stg_capacity", raw, specs.CAPACITY_SCHEMA, version)
+def stage_capacity(wh: Warehouse, raw: DataFrame, version: str, publish: bool = True):
+    return stage(wh, "stg_capacity", raw, specs.CAPACITY_SCHEMA, version, None, publish)
 
 
 def blocking_checks(tables: dict, capacity: DataFrame, strict_bounds: bool) -> tuple[list, list]:
-    """Key and reference failures (always blocking) and bound failures (blocking when strict)."""
+    """Key and reference failures (always blocking) and bound failures (blocking when strict).
+
+    All three checks run as one union, brought back in one small collect."""
     pk = Q.check_primary_key([(n, tables[n], specs.SPECS[n].key) for n in CORE_ORDER])
     fk = Q.check_foreign_keys([
         ("dim_municipality.department_code", tables["dim_municipality"], "department_code",
@@ -86,11 +112,18 @@ def blocking_checks(tables: dict, capacity: DataFrame, strict_bounds: bool) -> t
     ])
     bounds = Q.with_bound_status(union_all(
         [Q.check_lengths(n, tables[n], limits) for n, limits in BOUNDED_COLUMNS] + [units_bound(capacity)]))
-    keys = [f"{r.table_name}.{r.key_column}: {r.null_keys} null, {r.repeated_keys} repeated"
-            for r in pk.filter(F.col("status") == Q.FAILED).collect()]
-    keys += [f"{r.edge}: {r.missing} missing" for r in fk.filter(F.col("status") == Q.FAILED).collect()]
-    over = [f"{r.column_name} over {r.limit_value}: {r.over_limit}"
-            for r in bounds.filter(F.col("status") == Q.FAILED).collect()]
+    text = union_all([
+        pk.select(F.lit("key").alias("kind"), F.format_string("%s.%s: %d null, %d repeated", "table_name",
+                                                               "key_column", "null_keys", "repeated_keys").alias("t"),
+                  "status"),
+        fk.select(F.lit("key").alias("kind"), F.format_string("%s: %d missing", "edge", "missing").alias("t"),
+                  "status"),
+        bounds.select(F.lit("bound").alias("kind"), F.format_string("%s over %d: %d", "column_name", "limit_value",
+                                                                    "over_limit").alias("t"), "status"),
+    ])
+    failed = text.filter(F.col("status") == Q.FAILED).collect()
+    keys = sorted(r.t for r in failed if r.kind == "key")
+    over = sorted(r.t for r in failed if r.kind == "bound")
     return (keys + over, []) if strict_bounds else (keys, over)
 
 
@@ -98,6 +131,8 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
                  run_ts: dt.datetime | None = None, strict_bounds: bool = False) -> DataFrame:
     """Stages both extracts, builds, checks and publishes the five core tables, and logs every step.
 
+    Independent writes (the two staging tables, the three dimensions, the fact
+    and the rejects) are submitted together so their Spark jobs overlap.
     Returns ``(table_name, row_count)`` of the published tables.  On any
     failure a FALLIDO row with the error text is logged and the error re-raised.
     """
@@ -106,30 +141,36 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
     version = new_version()
     logger = RunLogger(wh)
     started = time.monotonic()
-    step, t = specs.TARGET_STG_REGISTRY, time.monotonic()
+    step = specs.TARGET_STG_REGISTRY
     try:
-        registry, n_reg = stage_registry(wh, registry_raw, version)
-        logger.log(step, n_reg, n_reg, 0, time.monotonic() - t, specs.STATUS_OK)
-
-        step, t = specs.TARGET_STG_CAPACITY, time.monotonic()
-        capacity, n_cap = stage_capacity(wh, capacity_raw, version)
-        logger.log(step, n_cap, n_cap, 0, time.monotonic() - t, specs.STATUS_OK)
+        staged = _parallel({
+            "stg_registry": _timed(lambda: stage_registry(wh, registry_raw, version, publish=False)),
+            "stg_capacity": _timed(lambda: stage_capacity(wh, capacity_raw, version, publish=False)),
+        })
+        wh.publish({n: staged[n][0] for n in ("stg_registry", "stg_capacity")}, f"{version}-staging")
+        (reg_path, n_reg), reg_t = staged["stg_registry"]
+        (cap_path, n_cap), cap_t = staged["stg_capacity"]
+        logger.append([logger.row(specs.TARGET_STG_REGISTRY, n_reg, n_reg, 0, reg_t, specs.STATUS_OK),
+                       logger.row(specs.TARGET_STG_CAPACITY, n_cap, n_cap, 0, cap_t, specs.STATUS_OK)])
+        registry = spark.read.parquet(reg_path).withColumnRenamed("staging_id", "ingest_ord")
+        capacity = spark.read.parquet(cap_path)
 
         step, t = specs.TARGET_FACT, time.monotonic()
-        registry = registry.withColumnRenamed("staging_id", "ingest_ord")
-        written = {}
-        for name, build in (("dim_department", build_dim_department), ("dim_municipality", build_dim_municipality),
-                            ("dim_provider", build_dim_provider)):
-            written[name] = wh.write_version(name, with_comments(build(registry), name), version)
+        builds = {"dim_department": build_dim_department, "dim_municipality": build_dim_municipality,
+                  "dim_provider": build_dim_provider}
+        written = _parallel({n: (lambda n=n, b=b: wh.write_version(n, with_comments(b(registry), n), version))
+                             for n, b in builds.items()})
         dim_provider = spark.read.parquet(written["dim_provider"][0])
         resolved = wh.checkpoint(resolve_providers(clean_capacity(capacity), dim_provider), version, "resolved")
-        written["fact_capacity"] = wh.write_version(
-            "fact_capacity", with_comments(build_fact(resolved), "fact_capacity"), version)
-        fact_t = time.monotonic() - t
-        t = time.monotonic()
-        written["rejects"] = wh.write_version(
-            "rejects", with_comments(build_rejects(resolved, run_ts), "rejects"), version)
-        rejects_t = time.monotonic() - t
+        loads = _parallel({
+            "fact_capacity": _timed(lambda: wh.write_version(
+                "fact_capacity", with_comments(build_fact(resolved), "fact_capacity"), version)),
+            "rejects": _timed(lambda: wh.write_version(
+                "rejects", with_comments(build_rejects(resolved, run_ts), "rejects"), version)),
+        })
+        for n, (out, _) in loads.items():
+            written[n] = out
+        build_t = time.monotonic() - t
 
         tables = {n: spark.read.parquet(p) for n, (p, _) in written.items()}
         blocking, warnings = blocking_checks(tables, capacity, strict_bounds)
@@ -137,17 +178,21 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
             step = specs.TARGET_GLOBAL
             raise PublishBlocked("checks failed, nothing published: " + " | ".join(blocking))
         wh.publish({n: written[n] for n in CORE_ORDER}, version)
-        n_fact, n_rej = written["fact_capacity"][1], written["rejects"][1]
-        logger.log(specs.TARGET_FACT, n_fact, n_fact, 0, fact_t, specs.STATUS_OK)
-        logger.log(specs.TARGET_REJECTS, n_rej, n_rej, 0, rejects_t, specs.STATUS_OK)
 
         step = specs.TARGET_GLOBAL
-        gate = Q.quality_gate(tables["dim_provider"], tables["fact_capacity"], tables["rejects"], capacity)
-        verdict = gate.filter(F.col("check_name") == "summary").first().status
-        message = Q.gate_message(gate).first().message
+        gate = Q.quality_gate(tables["dim_provider"], tables["fact_capacity"], tables["rejects"], capacity).collect()
+        verdict = next(r.status for r in gate if r.check_name == "summary")
+        message = " | ".join(f"{r.check_name}: {r.status} ({r.observed} of {r.expected})"
+                             for r in sorted(gate, key=lambda r: r.check_name) if r.check_name != "summary")
+        message += f" | summary: {verdict}"
         if warnings:
             message += " | bounds: " + "; ".join(warnings)
-        logger.log(step, 0, 0, 0, time.monotonic() - started, verdict, message)
+        n_fact, n_rej = written["fact_capacity"][1], written["rejects"][1]
+        logger.append([
+            logger.row(specs.TARGET_FACT, n_fact, n_fact, 0, build_t, specs.STATUS_OK),
+            logger.row(specs.TARGET_REJECTS, n_rej, n_rej, 0, loads["rejects"][1], specs.STATUS_OK),
+            logger.row(specs.TARGET_GLOBAL, 0, 0, 0, time.monotonic() - started, verdict, message),
+        ])
     except Exception as err:
         logger.log(step, 0, 0, 0, time.monotonic() - started, specs.STATUS_FAILED, f"{type(err).__name__}: {err}")
         raise
@@ -212,9 +257,9 @@ def run_stage_provider_sites(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "stage")
     logger = RunLogger(wh)
     t = time.monotonic()
-    staged, n = stage_registry(wh, read_table(spark, root, "provider_sites"), new_version())
+    path, n = stage_registry(wh, read_table(spark, root, "provider_sites"), new_version())
     logger.log(specs.TARGET_STG_REGISTRY, n, n, 0, time.monotonic() - t, specs.STATUS_OK)
-    return staged
+    return spark.read.parquet(path)
 
 
 def run_stage_capacity_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +267,7 @@ def run_stage_capacity_reports(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "stage")
     logger = RunLogger(wh)
     t = time.monotonic()
-    staged, n = stage_capacity(wh, read_table(spark, root, "capacity_reports"), new_version())
+    path, n = stage_capacity(wh, read_table(spark, root, "capacity_reports"), new_version())
     logger.log(specs.TARGET_STG_CAPACITY, n, n, 0, time.monotonic() - t, specs.STATUS_OK)
-    return staged
+    return spark.read.parquet(path)
 

@@ -87,7 +87,8 @@ def test_missing_column_fails_naming_it(spark, root, scratch):
 def test_extra_column_is_dropped(spark, root, scratch):
     wh = Warehouse(spark, scratch)
     reg, cap = _sources(spark, root)
-    staged, n = refresh.stage_capacity(wh, cap.withColumn("nueva_columna", F.lit("x")), "v1")
+    path, n = refresh.stage_capacity(wh, cap.withColumn("nueva_columna", F.lit("x")), "v1")
+    staged = spark.read.parquet(path)
     assert "nueva_columna" not in staged.columns and n == cap.count()
 
 
