@@ -90,3 +90,22 @@ def test_streaming_daily_windows_match_batch(spark, data_root, scratch):
     want = {r.window_start: tuple(r) for r in S.arrivals_by_day(S.ingest_batch(read_capacity(spark, root), providers))
             .collect()}
     assert latest == want
+
+
+def test_registry_stream_equals_batch_upsert(spark, data_root, scratch):
+    from capwarden.plans import changes
+    from capwarden.streaming import registry as RS
+
+    root = os.path.join(data_root, "sf0.01")
+    pages = spark.read.parquet(f"{root}/feed_pages.parquet")
+    # every fetch arrives as its own file, in fetch order, and one page is fetched again at the end
+    rows = pages.orderBy("fetched_at").collect()
+    for i, r in enumerate(rows + rows[:1]):
+        spark.createDataFrame([r], pages.schema).write.parquet(f"{scratch}/pages/f{i:04d}")
+    base = build_dim_provider(read_registry(spark, root))
+    stream = RS.page_stream(spark, f"{scratch}/pages/*", max_files_per_trigger=2)
+    q = RS.start_registry_changes(stream, base, f"{scratch}/out", f"{scratch}/ck")
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in RS.current_dimension(spark, f"{scratch}/out").collect())
+    want = sorted(tuple(r) for r in changes.run_provider_dim_upsert(spark, root).collect())
+    assert got == want
