@@ -541,3 +541,19 @@ WITH flagged AS (
 numbered AS (SELECT *, sum(s) OVER (ORDER BY log_id ROWS UNBOUNDED PRECEDING) AS run_no FROM flagged)
 SELECT min(log_id) AS first_log_id, min(logged_at) AS started_at, list(target ORDER BY log_id) AS steps_done
 FROM numbered GROUP BY run_no HAVING count(*) FILTER (WHERE target = 'PIPELINE_GLOBAL') = 0"""
+
+REJECT_PAYLOAD_FIELDS_SQL = with_model("""
+SELECT reject_id, reason, nit_ips AS tax_id, service_code, service_name, quantity, cutoff_date FROM reject_rows""")
+
+STAGE_PROVIDER_SITES_SQL = (f"SELECT ingest_ord AS staging_id, {', '.join(specs.REGISTRY_COLUMNS)}, loaded_at "
+                            f"FROM provider_sites")
+
+STAGE_CAPACITY_REPORTS_SQL = (f"SELECT ingest_ord, {', '.join(specs.CAPACITY_COLUMNS)}, loaded_at "
+                              f"FROM capacity_reports")
+
+WAREHOUSE_FULL_REFRESH_SQL = with_model("""
+SELECT 'dim_department' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_department
+UNION ALL SELECT 'dim_municipality', count(*) FROM dim_municipality
+UNION ALL SELECT 'dim_provider', count(*) FROM dim_provider
+UNION ALL SELECT 'fact_capacity', count(*) FROM fact_capacity
+UNION ALL SELECT 'rejects', count(*) FROM reject_rows""")

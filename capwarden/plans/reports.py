@@ -347,3 +347,18 @@ def run_approx_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def run_reject_review_sample(spark: SparkSession, root: str, k: int = 20, seed: int = 7) -> DataFrame:
     return reject_review_sample(_model(spark, root).rejects, k, seed)
 
+
+
+PAYLOAD_SCHEMA = ("tax_id string, service_code string, service_name string, quantity int, cutoff_date date, "
+                  "provider_id bigint")
+
+
+def reject_payload_fields(rejects) -> DataFrame:
+    """Rejected records read back from their JSON payload into typed columns."""
+    p = F.from_json("payload", PAYLOAD_SCHEMA, {"dateFormat": "yyyy-MM-dd"})
+    return rejects.select("reject_id", "reason", p.alias("p")).select(
+        "reject_id", "reason", "p.tax_id", "p.service_code", "p.service_name", "p.quantity", "p.cutoff_date")
+
+
+def run_reject_payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    return reject_payload_fields(_model(spark, root).rejects)

@@ -33,6 +33,7 @@ CASES = [
     (reports.run_capacity_sites_missing_in_registry, R.CAPACITY_SITES_MISSING_IN_REGISTRY_SQL),
     (reports.run_stale_providers, R.STALE_PROVIDERS_SQL),
     (reports.run_capacity_by_site_municipality, R.CAPACITY_BY_SITE_MUNICIPALITY_SQL),
+    (reports.run_reject_payload_fields, R.REJECT_PAYLOAD_FIELDS_SQL),
 ]
 
 

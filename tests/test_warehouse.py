@@ -130,3 +130,15 @@ def test_comments_reach_storage_and_dictionary(spark, root, scratch):
     row = d.filter("object_name = 'core.dim_provider' AND column_name = 'provider_name'").first()
     assert row.data_type == "varchar(255)" and row.description
     assert d.filter("object_type = 'VIEW'").count() == sum(len(v) for v in specs.VIEW_COLUMNS.values())
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("run_stage_provider_sites", "STAGE_PROVIDER_SITES_SQL"),
+    ("run_stage_capacity_reports", "STAGE_CAPACITY_REPORTS_SQL"),
+    ("run_warehouse_full_refresh", "WAREHOUSE_FULL_REFRESH_SQL"),
+    ("run_warehouse_restart_after_stop", "WAREHOUSE_FULL_REFRESH_SQL"),
+])
+def test_jobs_match_reference_sql(spark, root, job, sql):
+    from capwarden.plans import reference_sql as R
+    from tests.compare import assert_same
+    assert_same(getattr(refresh, job)(spark, root), root, getattr(R, sql))
