@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 # Largest row count of a dimension that is broadcast on purpose.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -17,3 +17,40 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+# A key is hot when it holds at least this share of the big side's rows; at most 1/share keys qualify.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(big: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Non-null key values holding at least ``share`` of the rows of ``big``.
+
+    One grouped count of the key column (column-pruned, map-side combined);
+    the result has at most ``1 / share`` values, so it is safe to bring back.
+    """
+    counts = big.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy())
+    heavy = counts.select("_k", (F.col("_n") >= total * F.lit(share)).alias("_hot")).filter("_hot")
+    return [r._k for r in heavy.filter(F.col("_k").isNotNull()).collect()]
+
+
+def skew_aware_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
+                    share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Equi-join of a large side whose few hot keys may hold a large share of the rows.
+
+    Rows of hot keys are joined map-side against a broadcast of the matching
+    rows of ``small`` (at most ``1 / share`` keys' worth); all other rows take a
+    normal shuffle join, so no task receives a hot key's rows.  ``how`` is
+    ``inner`` or ``left``.
+    """
+    hot = hot_keys(big, big_key, share)
+    cond_cols = F.col(big_key).isin(hot) if hot else F.lit(False)
+    cold = big.filter(~cond_cols | F.col(big_key).isNull())
+    cold_out = cold.join(small, cold[big_key] == small[small_key], how)
+    if not hot:
+        return cold_out
+    hot_big = big.filter(cond_cols)
+    hot_small = small.filter(F.col(small_key).isin(hot))
+    hot_out = hot_big.join(F.broadcast(hot_small), hot_big[big_key] == hot_small[small_key], how)
+    return cold_out.unionByName(hot_out)

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from capwarden.functions import cleaning as C
+from capwarden.operators.joins import skew_aware_join
 from capwarden.operators.keys import DEFAULT_BUCKET, dense_ids, first_per_key
 from capwarden.sources.tables import read_capacity, read_registry
 
@@ -83,16 +84,20 @@ def clean_capacity(capacity: DataFrame, extra=()) -> DataFrame:
         C.lenient_date("fecha_corte").alias("cutoff_date"))
 
 
-def resolve_providers(cleaned: DataFrame, providers: DataFrame) -> DataFrame:
+def resolve_providers(cleaned: DataFrame, providers: DataFrame, skew_split: bool = True) -> DataFrame:
     """Left join from tax id to provider id; null and unknown tax ids keep a null id.
 
-    The provider side has one row per tax id.  A tax id carrying a large share
-    of the lines lands in one shuffle partition; adaptive execution splits that
-    partition of the capacity side (skew join) and broadcasts the provider side
-    when its measured size is small.
+    The provider side has one row per tax id.  Tax ids holding a large share
+    of the lines (a hospital network) are joined map-side against a broadcast
+    of just their provider rows; the rest takes a shuffle join, which adaptive
+    execution may still turn into a broadcast when the provider side is small.
     """
     lookup = providers.select(F.col("tax_id").alias("_tax_id"), "provider_id")
-    return (cleaned.join(lookup, cleaned["nit_ips"] == lookup["_tax_id"], "left").drop("_tax_id"))
+    if skew_split and not cleaned.isStreaming:
+        joined = skew_aware_join(cleaned, lookup, "nit_ips", "_tax_id", "left")
+    else:
+        joined = cleaned.join(lookup, cleaned["nit_ips"] == lookup["_tax_id"], "left")
+    return joined.drop("_tax_id")
 
 
 FACT_COLUMNS = ["capacity_id", "provider_id", "service_code", "service_name", "quantity", "cutoff_date"]

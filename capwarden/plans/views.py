@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from capwarden.functions import cleaning as C
-from capwarden.operators.joins import broadcast_if_small
+from capwarden.operators.joins import broadcast_if_small, skew_aware_join
 from capwarden.plans.model import DEFAULT_AS_OF, CapacityModel
 
 
@@ -20,10 +20,17 @@ def service_key(c="service_name"):
     return F.rtrim(F.upper(F.col(c)))
 
 
+def _with_provider(fact: DataFrame, p: DataFrame) -> DataFrame:
+    """Fact rows joined to provider attributes; a provider holding a large share of the lines is
+    joined map-side (see ``skew_aware_join``)."""
+    p = p.withColumnRenamed("provider_id", "_pid")
+    return skew_aware_join(fact, p, "provider_id", "_pid", "inner").drop("_pid")
+
+
 def view_provider_profile(fact: DataFrame, providers: DataFrame) -> DataFrame:
     """Each fact row with its provider's name, tax id, class and legal nature."""
     p = providers.select("provider_id", "provider_name", "tax_id", "provider_class", "legal_nature")
-    return (fact.join(p, "provider_id")
+    return (_with_provider(fact, p)
             .select("provider_name", "tax_id", "provider_class", "legal_nature", "service_name", "quantity",
                     "cutoff_date"))
 
@@ -31,7 +38,7 @@ def view_provider_profile(fact: DataFrame, providers: DataFrame) -> DataFrame:
 def view_freshness_status(fact: DataFrame, providers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each fact row with a freshness label from the age of its cutoff date at ``as_of``."""
     p = providers.select("provider_id", "provider_name", "provider_class")
-    return (fact.join(p, "provider_id")
+    return (_with_provider(fact, p)
             .select("provider_name", "provider_class", "service_name", "quantity", "cutoff_date",
                     C.freshness_bucket(C.age_days("cutoff_date", as_of)).alias("freshness")))
 
