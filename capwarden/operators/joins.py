@@ -36,21 +36,36 @@ def hot_keys(big: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
 
 
 def skew_aware_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
-                    share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Equi-join of a large side whose few hot keys may hold a large share of the rows.
+                    share: float = HOT_KEY_SHARE, salt_buckets: int = 64, hot: list | None = None) -> DataFrame:
+    """Equi-join whose large side may have a few hot keys holding a large share of its rows.
 
-    Rows of hot keys are joined map-side against a broadcast of the matching
-    rows of ``small`` (at most ``1 / share`` keys' worth); all other rows take a
-    normal shuffle join, so no task receives a hot key's rows.  ``how`` is
-    ``inner`` or ``left``.
+    Rows of hot keys get a salt from a hash of the whole row (so a recomputed
+    partition gets the same salt) and the matching rows of ``small`` are
+    replicated once per salt value; the join runs on (key, salt), spreading each
+    hot key over ``salt_buckets`` tasks while the large side is read once.
+    Cold keys keep salt 0.  ``how`` is ``inner`` or ``left``; the hot-key list
+    (at most ``1 / share`` values) is found by one grouped count of the key
+    column unless given.
     """
-    hot = hot_keys(big, big_key, share)
-    cond_cols = F.col(big_key).isin(hot) if hot else F.lit(False)
-    cold = big.filter(~cond_cols | F.col(big_key).isNull())
-    cold_out = cold.join(small, cold[big_key] == small[small_key], how)
+    hot = hot_keys(big, big_key, share) if hot is None else list(hot)
     if not hot:
-        return cold_out
-    hot_big = big.filter(cond_cols)
-    hot_small = small.filter(F.col(small_key).isin(hot))
-    hot_out = hot_big.join(F.broadcast(hot_small), hot_big[big_key] == hot_small[small_key], how)
-    return cold_out.unionByName(hot_out)
+        return big.join(small, big[big_key] == small[small_key], how)
+    is_hot_big = F.col(big_key).isin(hot)
+    salted_big = big.withColumn(
+        "_salt", F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
+        .otherwise(F.lit(0)).cast("int"))
+    salts = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_salt_s", F.explode(salts))
+    cond = (salted_big[big_key] == salted_small[small_key]) & (salted_big["_salt"] == salted_small["_salt_s"])
+    return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_s")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
+    """Equi-join on ``keys`` where nulls match nulls; the right side's keys are dropped."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(r, cond, how)
+    return out if how in ("left_anti", "left_semi") else out.drop(*[f"_r_{k}" for k in keys])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from capwarden import specs
 from capwarden.functions import cleaning as C
+from capwarden.operators.joins import null_safe_join
 from capwarden.operators.keys import dense_ids, first_per_key
 from capwarden.plans.model import (PROVIDER_COLUMNS, build_dim_provider, clean_capacity, first_provider_rows,
                                    resolve_providers)
@@ -115,17 +116,6 @@ def _units_per_line(df: DataFrame) -> DataFrame:
                                       .alias("units"))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
-    """Equi-join on ``keys`` where nulls match nulls; the right side's keys are dropped."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    out = left.join(r, cond, how)
-    return out if how in ("left_anti", "left_semi") else out.drop(*[f"_r_{k}" for k in keys])
-
-
 def capacity_snapshot_delta(current_capacity: DataFrame, next_records: DataFrame) -> DataFrame:
     """Lines whose installed units differ between the staged extract and the next one."""
     old = _units_per_line(current_capacity.dropDuplicates()).withColumnRenamed("units", "old_units")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from capwarden import specs
 from capwarden.functions import cleaning as C
-from capwarden.plans.changes import null_safe_join
+from capwarden.operators.joins import null_safe_join
 from capwarden.plans.model import CapacityModel
 from capwarden.sources.tables import read_capacity
 

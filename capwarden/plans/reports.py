@@ -30,7 +30,7 @@ def capacity_by_department(fact, providers, municipalities, departments) -> Data
     geo = provider_geography(providers, municipalities, departments)
     return (per_provider.join(geo, "provider_id")
             .groupBy("department_code", "service_code")
-            .agg(F.first("department_name").alias("department_name"),
+            .agg(F.min("department_name").alias("department_name"),
                  F.sum("_units").cast("long").alias("total_units"),
                  F.count(F.lit(1)).alias("provider_count"),
                  F.sum("_lines").cast("long").alias("line_count"))

@@ -20,25 +20,32 @@ def service_key(c="service_name"):
     return F.rtrim(F.upper(F.col(c)))
 
 
-def _with_provider(fact: DataFrame, p: DataFrame) -> DataFrame:
-    """Fact rows joined to provider attributes; a provider holding a large share of the lines is
-    joined map-side (see ``skew_aware_join``)."""
-    p = p.withColumnRenamed("provider_id", "_pid")
-    return skew_aware_join(fact, p, "provider_id", "_pid", "inner").drop("_pid")
+def _with_provider(fact: DataFrame, p: DataFrame, hot_providers: list | None = None) -> DataFrame:
+    """Fact rows joined to provider attributes.
+
+    With ``hot_providers`` (ids holding a large share of the lines, known for
+    example from the stored fact), their rows are salted across tasks;
+    otherwise adaptive execution splits an oversized partition at run time.
+    """
+    if hot_providers:
+        p = p.withColumnRenamed("provider_id", "_pid")
+        return skew_aware_join(fact, p, "provider_id", "_pid", "inner", hot=hot_providers).drop("_pid")
+    return fact.join(p, "provider_id")
 
 
-def view_provider_profile(fact: DataFrame, providers: DataFrame) -> DataFrame:
+def view_provider_profile(fact: DataFrame, providers: DataFrame, hot_providers: list | None = None) -> DataFrame:
     """Each fact row with its provider's name, tax id, class and legal nature."""
     p = providers.select("provider_id", "provider_name", "tax_id", "provider_class", "legal_nature")
-    return (_with_provider(fact, p)
+    return (_with_provider(fact, p, hot_providers)
             .select("provider_name", "tax_id", "provider_class", "legal_nature", "service_name", "quantity",
                     "cutoff_date"))
 
 
-def view_freshness_status(fact: DataFrame, providers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def view_freshness_status(fact: DataFrame, providers: DataFrame, as_of=DEFAULT_AS_OF,
+                          hot_providers: list | None = None) -> DataFrame:
     """Each fact row with a freshness label from the age of its cutoff date at ``as_of``."""
     p = providers.select("provider_id", "provider_name", "provider_class")
-    return (_with_provider(fact, p)
+    return (_with_provider(fact, p, hot_providers)
             .select("provider_name", "provider_class", "service_name", "quantity", "cutoff_date",
                     C.freshness_bucket(C.age_days("cutoff_date", as_of)).alias("freshness")))
 

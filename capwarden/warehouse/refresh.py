@@ -43,7 +43,9 @@ class RunLogger:
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
-        top = wh.run_log().agg(F.max("log_id").alias("m")).first().m
+        top = None
+        if wh.exists(wh.run_log_path):
+            top = wh.run_log().agg(F.max("log_id").alias("m")).first().m
         self.next_id = (top or 0) + 1
 
     def row(self, target, read, inserted, rejected, duration_s, status, message="None"):
@@ -98,11 +100,38 @@ def stage_capacity(wh: Warehouse, raw: DataFrame, version: str, publish: bool =
     return stage(wh, "stg_capacity", raw, specs.CAPACITY_SCHEMA, version, None, publish)
 
 
-def blocking_checks(tables: dict, capacity: DataFrame, strict_bounds: bool) -> tuple[list, list]:
-    """Key and reference failures (always blocking) and bound failures (blocking when strict).
+def table_checks(tables: dict, capacity: DataFrame) -> list:
+    """Key, reference and bound checks of the written core tables, plus the null provider-name
+    count, as ``(kind, name, observed, text)`` rows gathered by one small collect.
 
-    All three checks run as one union, brought back in one small collect."""
-    pk = Q.check_primary_key([(n, tables[n], specs.SPECS[n].key) for n in CORE_ORDER])
+    Each table's key check and its length checks share one grouped pass: the
+    grouped count by key carries per-group counts of over-long values.
+    """
+    limits = dict(BOUNDED_COLUMNS)
+    parts = []
+    for name in CORE_ORDER:
+        df, key = tables[name], specs.SPECS[name].key
+        bounded = limits.get(name, {})
+        per_key = df.groupBy(F.col(key).alias("_k")).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.length(F.col(c)) > n).alias(f"_o_{c}") for c, n in bounded.items()],
+            *([F.count_if(F.col("provider_name").isNull()).alias("_nulls")] if name == "dim_provider" else []))
+        agg = per_key.agg(
+            F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
+            F.coalesce(F.sum(F.when(F.col("_k").isNotNull(), F.col("_n") - 1)), F.lit(0)).alias("repeats"),
+            *[F.coalesce(F.sum(f"_o_{c}"), F.lit(0)).alias(f"o_{c}") for c in bounded],
+            *([F.coalesce(F.sum("_nulls"), F.lit(0)).alias("null_names")] if name == "dim_provider" else []))
+        rows = [F.struct(F.lit("key").alias("kind"), F.lit(f"{name}.{key}").alias("name"),
+                         (F.col("nulls") + F.col("repeats")).alias("observed"),
+                         F.format_string(f"{name}.{key}: %d null, %d repeated", "nulls", "repeats").alias("text"))]
+        rows += [F.struct(F.lit("bound").alias("kind"), F.lit(f"{name}.{c}").alias("name"),
+                          F.col(f"o_{c}").alias("observed"),
+                          F.format_string(f"{name}.{c} over {n}: %d", f"o_{c}").alias("text"))
+                 for c, n in bounded.items()]
+        if name == "dim_provider":
+            rows.append(F.struct(F.lit("gate").alias("kind"), F.lit("null_provider_name").alias("name"),
+                                 F.col("null_names").alias("observed"), F.lit("").alias("text")))
+        parts.append(agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     fk = Q.check_foreign_keys([
         ("dim_municipality.department_code", tables["dim_municipality"], "department_code",
          tables["dim_department"], "department_code"),
@@ -110,23 +139,38 @@ def blocking_checks(tables: dict, capacity: DataFrame, strict_bounds: bool) -> t
          tables["dim_municipality"], "municipality_code"),
         ("fact_capacity.provider_id", tables["fact_capacity"], "provider_id", tables["dim_provider"], "provider_id"),
     ])
-    bounds = Q.with_bound_status(union_all(
-        [Q.check_lengths(n, tables[n], limits) for n, limits in BOUNDED_COLUMNS] + [units_bound(capacity)]))
-    text = union_all([
-        pk.select(F.lit("key").alias("kind"), F.format_string("%s.%s: %d null, %d repeated", "table_name",
-                                                               "key_column", "null_keys", "repeated_keys").alias("t"),
-                  "status"),
-        fk.select(F.lit("key").alias("kind"), F.format_string("%s: %d missing", "edge", "missing").alias("t"),
-                  "status"),
-        bounds.select(F.lit("bound").alias("kind"), F.format_string("%s over %d: %d", "column_name", "limit_value",
-                                                                    "over_limit").alias("t"), "status"),
-    ])
-    failed = text.filter(F.col("status") == Q.FAILED).collect()
-    keys = sorted(r.t for r in failed if r.kind == "key")
-    over = sorted(r.t for r in failed if r.kind == "bound")
+    parts.append(fk.select(F.lit("key").alias("kind"), F.col("edge").alias("name"), F.col("missing").alias("observed"),
+                           F.format_string("%s: %d missing", "edge", "missing").alias("text")))
+    units = units_bound(capacity)
+    parts.append(units.select(F.lit("bound").alias("kind"), F.col("column_name").alias("name"),
+                              F.col("over_limit").alias("observed"),
+                              F.format_string("%s over %d: %d", "column_name", "limit_value", "over_limit")
+                              .alias("text")))
+    return union_all([p.select("kind", "name", F.col("observed").cast("long").alias("observed"), "text")
+                      for p in parts]).collect()
+
+
+def blocking_checks(rows: list, strict_bounds: bool) -> tuple[list, list]:
+    """Key and reference failures (always blocking) and bound failures (blocking when strict)."""
+    keys = sorted(r.text for r in rows if r.kind == "key" and r.observed > 0)
+    over = sorted(r.text for r in rows if r.kind == "bound" and r.observed > 0)
     return (keys + over, []) if strict_bounds else (keys, over)
 
 
+def gate_from_checks(rows: list, n_fact: int, n_rejects: int, n_staged: int) -> tuple[str, str]:
+    """The quality gate's verdict and message from checks already computed and the recounts."""
+    observed = {r.name: r.observed for r in rows}
+    checks = [("null_provider_name", Q.FAILED if observed["null_provider_name"] else Q.PASSED,
+               observed["null_provider_name"], 0),
+              ("orphans", Q.FAILED if observed["fact_capacity.provider_id"] else Q.PASSED,
+               observed["fact_capacity.provider_id"], 0),
+              ("row_balance", Q.PASSED if n_fact + n_rejects == n_staged else Q.WARNING, n_fact + n_rejects,
+               n_staged)]
+    verdict = specs.STATUS_WARN if any(c[1] == Q.FAILED for c in checks) else specs.STATUS_OK
+    message = " | ".join(f"{c}: {st} ({o} of {e})" for c, st, o, e in checks) + f" | summary: {verdict}"
+    return verdict, message
+
+
 def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame, as_of=DEFAULT_AS_OF,
                  run_ts: dt.datetime | None = None, strict_bounds: bool = False) -> DataFrame:
     """Stages both extracts, builds, checks and publishes the five core tables, and logs every step.
@@ -173,21 +217,18 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
         build_t = time.monotonic() - t
 
         tables = {n: spark.read.parquet(p) for n, (p, _) in written.items()}
-        blocking, warnings = blocking_checks(tables, capacity, strict_bounds)
+        check_rows = table_checks(tables, capacity)
+        blocking, warnings = blocking_checks(check_rows, strict_bounds)
         if blocking:
             step = specs.TARGET_GLOBAL
             raise PublishBlocked("checks failed, nothing published: " + " | ".join(blocking))
         wh.publish({n: written[n] for n in CORE_ORDER}, version)
 
         step = specs.TARGET_GLOBAL
-        gate = Q.quality_gate(tables["dim_provider"], tables["fact_capacity"], tables["rejects"], capacity).collect()
-        verdict = next(r.status for r in gate if r.check_name == "summary")
-        message = " | ".join(f"{r.check_name}: {r.status} ({r.observed} of {r.expected})"
-                             for r in sorted(gate, key=lambda r: r.check_name) if r.check_name != "summary")
-        message += f" | summary: {verdict}"
+        n_fact, n_rej = written["fact_capacity"][1], written["rejects"][1]
+        verdict, message = gate_from_checks(check_rows, n_fact, n_rej, n_cap)
         if warnings:
             message += " | bounds: " + "; ".join(warnings)
-        n_fact, n_rej = written["fact_capacity"][1], written["rejects"][1]
         logger.append([
             logger.row(specs.TARGET_FACT, n_fact, n_fact, 0, build_t, specs.STATUS_OK),
             logger.row(specs.TARGET_REJECTS, n_rej, n_rej, 0, loads["rejects"][1], specs.STATUS_OK),
@@ -196,7 +237,7 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
     except Exception as err:
         logger.log(step, 0, 0, 0, time.monotonic() - started, specs.STATUS_FAILED, f"{type(err).__name__}: {err}")
         raise
-    return published_counts(wh, version)
+    return spark.createDataFrame([(n, int(written[n][1])) for n in CORE_ORDER], "table_name string, row_count bigint")
 
 
 def published_counts(wh: Warehouse, version: str | None = None) -> DataFrame:

@@ -103,8 +103,21 @@ def test_skew_aware_join_equals_plain_join(spark):
     assert hot_keys(big, "k", 0.1) == ["hot"]
     for how in ("left", "inner"):
         want = sorted(map(tuple, big.join(small, big.k == small.sk, how).collect()), key=str)
-        got = sorted(map(tuple, skew_aware_join(big, small, "k", "sk", how).collect()), key=str)
+        got = sorted(map(tuple, skew_aware_join(big, small, "k", "sk", how, share=0.1, salt_buckets=8).collect()),
+                     key=str)
         assert got == want
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        salted = skew_aware_join(big, small, "k", "sk", "inner", share=0.1, salt_buckets=8)
+        spread = salted.filter("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = big.join(small, big.k == small.sk).filter("k = 'hot'").select(F.spark_partition_id()).distinct()
+        assert spread > 1 and plain.count() == 1
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
 
 
 def test_reasons_of_unmatched_lines(spark):
