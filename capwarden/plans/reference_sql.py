@@ -557,3 +557,8 @@ UNION ALL SELECT 'dim_municipality', count(*) FROM dim_municipality
 UNION ALL SELECT 'dim_provider', count(*) FROM dim_provider
 UNION ALL SELECT 'fact_capacity', count(*) FROM fact_capacity
 UNION ALL SELECT 'rejects', count(*) FROM reject_rows""")
+
+TABLE_SCAN_SQL = """
+SELECT ingest_ord, nit_ips, nom_grupo_capacidad, nom_descripcion_capacidad, num_cantidad_capacidad_instalada,
+       fecha_corte
+FROM capacity_reports"""

@@ -48,3 +48,15 @@ def read_feed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def read_run_history(spark: SparkSession, root: str) -> DataFrame:
     return conform(read_table(spark, root, "run_history"), specs.RUN_LOG_SCHEMA)
+
+
+def run_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The columns the capacity fact needs, read with the declared schema; the scan reads only them."""
+    return read_capacity(spark, root).select("ingest_ord", "nit_ips", "nom_grupo_capacidad",
+                                             "nom_descripcion_capacidad", "num_cantidad_capacidad_instalada",
+                                             "fecha_corte")
+
+
+def run_conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The registry extract under its column contract: declared columns, in order, as text."""
+    return read_registry(spark, root)

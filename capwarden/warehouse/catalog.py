@@ -19,14 +19,56 @@ def with_comments(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def register_tables(spark: SparkSession, current: dict, database: str = "core") -> None:
-    """Points catalog tables at the published versions, with table and column comments."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, (path, _) in current.items():
+# Reporting views as Spark SQL over the catalog tables; the freshness view reads today's date.
+VIEW_SQL = {
+    "view_provider_profile": """
+        SELECT p.provider_name, p.tax_id, p.provider_class, p.legal_nature, f.service_name, f.quantity, f.cutoff_date
+        FROM {core}.fact_capacity f JOIN {core}.dim_provider p ON f.provider_id = p.provider_id""",
+    "view_freshness_status": """
+        SELECT p.provider_name, p.provider_class, f.service_name, f.quantity, f.cutoff_date,
+               CASE WHEN datediff(current_date(), f.cutoff_date) > 365 THEN 'Información Desactualizada'
+                    WHEN datediff(current_date(), f.cutoff_date) > 180 THEN 'Requiere Actualización'
+                    ELSE 'Información Vigente' END AS freshness
+        FROM {core}.fact_capacity f JOIN {core}.dim_provider p ON f.provider_id = p.provider_id""",
+    "view_capacity_by_municipality": """
+        SELECT d.department_name, m.municipality_name, min(f.service_name) AS service_name,
+               CAST(sum(f.quantity) AS BIGINT) AS total_units, count(DISTINCT f.provider_id) AS provider_count
+        FROM {core}.fact_capacity f
+        JOIN {core}.dim_provider p ON f.provider_id = p.provider_id
+        JOIN {core}.dim_municipality m ON p.municipality_code = m.municipality_code
+        JOIN {core}.dim_department d ON m.department_code = d.department_code
+        GROUP BY d.department_name, m.municipality_name, rtrim(upper(f.service_name))""",
+    "view_reject_summary": """
+        SELECT source_table, coalesce(reason, 'Error no categorizado') AS reason, count(*) AS reject_count,
+               max(rejected_at) AS last_rejected_at,
+               CAST(round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS DECIMAL(5,2)) AS percent
+        FROM {staging}.rejects GROUP BY source_table, reason""",
+}
+
+
+def register_catalog(spark: SparkSession, wh, core: str = "core", staging: str = "staging") -> DataFrame:
+    """Creates the two layers as catalog databases inside the warehouse folder, points external
+    tables at the published versions (with their comments) and defines the reporting views.
+
+    Returns the registered tables and views.
+    """
+    layer_db = {"core": core, "staging": staging}
+    for db in (core, staging):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.root}/catalog/{db}'")
+    listed = []
+    for name, (path, _) in wh.current().items():
         spec = specs.SPECS.get(name)
-        schema = spark.read.parquet(path).schema
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=schema,
+        db = layer_db[spec.layer] if spec else staging
+        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+        paths = path if isinstance(path, list) else [path]
+        spark.catalog.createTable(f"{db}.{name}", path=paths[0], source="parquet",
+                                  schema=spark.read.parquet(paths[0]).schema,
                                   description=spec.comment if spec else None)
+        listed.append((db, name, "TABLE", spec.comment if spec else None))
+    for view, sql in VIEW_SQL.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {core}.{view} AS {sql.format(core=core, staging=staging)}")
+        listed.append((core, view, "VIEW", None))
+    return spark.createDataFrame(listed, "database string, name string, kind string, comment string")
 
 
 def _type_label(field: T.StructField, column) -> str:
@@ -48,6 +90,7 @@ def data_dictionary(spark: SparkSession, current: dict) -> DataFrame:
         spec = specs.SPECS.get(name)
         if spec is None:
             continue
+        path = path[0] if isinstance(path, list) else path
         for pos, field in enumerate(spark.read.parquet(path).schema.fields, start=1):
             col = next((c for c in spec.columns if c.name == field.name), None)
             rows.append(("TABLE", f"{spec.layer}.{name}", pos, field.name, _type_label(field, col),
@@ -72,6 +115,7 @@ def table_comments(spark: SparkSession, current: dict) -> DataFrame:
             continue
         if spec.comment:
             rows.append((name, None, spec.comment))
+        path = path[0] if isinstance(path, list) else path
         for field in spark.read.parquet(path).schema.fields:
             if field.metadata.get("comment"):
                 rows.append((name, field.name, field.metadata["comment"]))
@@ -98,3 +142,14 @@ def run_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "catalog")
     full_refresh(wh, read_table(spark, root, "provider_sites"), read_table(spark, root, "capacity_reports"))
     return data_dictionary(spark, wh.current())
+
+
+def run_warehouse_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the model from the extracts under ``root`` and registers its catalog."""
+    from capwarden.sources.tables import read_table
+    from capwarden.warehouse.refresh import full_refresh
+    from capwarden.warehouse.store import Warehouse
+
+    wh = Warehouse.fresh(spark, "catalog")
+    full_refresh(wh, read_table(spark, root, "provider_sites"), read_table(spark, root, "capacity_reports"))
+    return register_catalog(spark, wh)

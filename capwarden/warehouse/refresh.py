@@ -13,7 +13,7 @@ import datetime as dt
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from capwarden import specs
 from capwarden.operators import quality as Q
@@ -312,3 +312,43 @@ def run_stage_capacity_reports(spark: SparkSession, root: str) -> DataFrame:
     logger.log(specs.TARGET_STG_CAPACITY, n, n, 0, time.monotonic() - t, specs.STATUS_OK)
     return spark.read.parquet(path)
 
+
+
+def append_capacity_records(wh: Warehouse, incoming: DataFrame, version: str, run_ts=None) -> DataFrame:
+    """Appends next-extract capacity records (``record_ord`` plus the source columns) to the staged
+    capacity table, leaving out records identical to staged rows or to earlier incoming records.
+
+    The column contract is applied to the incoming records; new rows get landing
+    positions after the largest staged one and the run time as landing time; the
+    table is recounted after the append.  Returns the appended rows.
+    """
+    from capwarden.plans.changes import staging_append_dedup
+
+    spark = wh.spark
+    conform(incoming, specs.text_schema(specs.CAPACITY_COLUMNS, lead=(("record_ord", T.LongType()),), tail=()))
+    staged = wh.table("stg_capacity")
+    base = staged.agg(F.coalesce(F.max("ingest_ord"), F.lit(0)).alias("m")).first().m
+    new = staging_append_dedup(staged, incoming)
+    rows = new.select((F.col("record_ord") + F.lit(base + 1)).alias("ingest_ord"), *specs.CAPACITY_COLUMNS,
+                      F.lit(run_ts or _now()).cast("timestamp_ntz").alias("loaded_at"))
+    path, _ = wh.append("stg_capacity", rows, version)
+    return spark.read.parquet(path).select((F.col("ingest_ord") - F.lit(base + 1)).alias("record_ord"),
+                                           *specs.CAPACITY_COLUMNS)
+
+
+def run_load_append(spark: SparkSession, root: str) -> DataFrame:
+    """Stages the capacity extract under ``root``, then appends the next extract's new records to it."""
+    from capwarden.plans.changes import next_capacity
+    from capwarden.sources.feed import land_feed_pages
+    from capwarden.sources.tables import read_feed_pages
+
+    wh = Warehouse.fresh(spark, "append")
+    version = new_version()
+    stage_capacity(wh, read_table(spark, root, "capacity_reports"), version)
+    incoming = next_capacity(land_feed_pages(read_feed_pages(spark, root)))
+    logger = RunLogger(wh)
+    t = time.monotonic()
+    out = append_capacity_records(wh, incoming, new_version())
+    n = out.count()
+    logger.log(specs.TARGET_STG_CAPACITY, n, n, 0, time.monotonic() - t, specs.STATUS_OK, "append")
+    return out

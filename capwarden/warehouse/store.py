@@ -98,16 +98,46 @@ class Warehouse:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(self._path("manifests", "*"))
 
     def current(self) -> dict:
-        """``name -> (path, rows)`` of the latest published version of every table."""
+        """``name -> (path, rows)`` of the latest published version of every table.
+
+        A table built by appends is published as several folders; its path is
+        then a list of them.
+        """
         m = self.manifests()
-        latest = m.groupBy("table_name").agg(F.max(F.struct("version", "path", "row_count")).alias("v"))
-        return {r.table_name: (r.v.path, r.v.row_count) for r in latest.collect()}
+        latest = m.groupBy("table_name").agg(F.max("version").alias("version"))
+        out = {}
+        for r in m.join(latest, ["table_name", "version"]).collect():
+            paths, rows = out.get(r.table_name, ([], 0))
+            out[r.table_name] = (paths + [r.path], rows + r.row_count)
+        return {n: (p[0] if len(p) == 1 else sorted(p), rows) for n, (p, rows) in out.items()}
+
+    def read(self, path) -> DataFrame:
+        return self.spark.read.parquet(*path) if isinstance(path, list) else self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         cur = self.current()
         if name not in cur:
             raise KeyError(f"table {name} is not published in {self.root}")
-        return self.spark.read.parquet(cur[name][0])
+        return self.read(cur[name][0])
+
+    def append(self, name: str, rows: DataFrame, version: str) -> tuple[str, int]:
+        """Appends rows to a published table: they are written as a new folder, recounted, and one
+        manifest publishes the earlier folders together with the new one."""
+        cur = self.current()
+        if name not in cur:
+            raise KeyError(f"table {name} is not published in {self.root}")
+        before, n_before = cur[name]
+        path, n = self.write_version(name, rows, version)
+        entries = [(p, None) for p in (before if isinstance(before, list) else [before])]
+        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        counts = {p: c for p, c in ((pp, self.spark.read.parquet(pp).count()) for pp, _ in entries)}
+        rows_out = [(version, name, p, counts[p], at) for p, _ in entries] + [(version, name, path, n, at)]
+        (self.spark.createDataFrame(rows_out, MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(self._path("manifests", f"{version}-{name}-append")))
+        total = self.read([p for p, _ in entries] + [path]).count()
+        if total != n_before + n:
+            raise LoadCountError(f"{name}: expected {n_before + n} rows after the append, found {total}")
+        return path, n
 
     def work_path(self, version: str, name: str) -> str:
         return self._path("work", version, name)
