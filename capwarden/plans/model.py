@@ -183,6 +183,16 @@ class CapacityModel:
     def resolved(self) -> DataFrame:
         return resolve_providers(self.cleaned, self.dim_provider)
 
+    @cached_property
+    def resolved_stored(self) -> DataFrame:
+        """The resolved lines written once to the shared checkpoint folder.
+
+        Numbering the fact and the rejects reads its input twice each; reading
+        a checkpoint instead of recomputing the scan and the lookup keeps that
+        cheap and cuts the lineage a lost executor would have to replay.
+        """
+        return self.resolved.checkpoint()
+
     @cached_property
     def matched(self) -> DataFrame:
         """Fact rows without their surrogate key, for reports that do not need it."""
@@ -191,11 +201,11 @@ class CapacityModel:
 
     @cached_property
     def fact_capacity(self) -> DataFrame:
-        return build_fact(self.resolved, self.bucket_size)
+        return build_fact(self.resolved_stored, self.bucket_size)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return build_rejects(self.resolved, self.run_ts, bucket_size=self.bucket_size)
+        return build_rejects(self.resolved_stored, self.run_ts, bucket_size=self.bucket_size)
 
 
 DEFAULT_RUN_TS = None

@@ -43,12 +43,32 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.map_filter("m", lambda k, v: v.isNotNull()).alias("m"))
 
 
-def key_union(records: DataFrame) -> list:
+def page_summary(records: DataFrame) -> DataFrame:
+    """One row per landed page: its record count and the distinct keys its records carry.
+
+    Checkpointed, so the gap checks and the key union read this small table
+    instead of parsing the page bodies again.
+    """
+    return (records.groupBy("dataset_id", "page_offset")
+            .agg(F.count(F.lit(1)).alias("n"), F.array_distinct(F.flatten(F.collect_list(F.map_keys("m")))).alias("keys"))
+            .checkpoint())
+
+
+def ordered_keys(seen) -> list:
+    declared = [c for cols in DECLARED.values() for c in cols]
+    ordered = [c for c in dict.fromkeys(declared) if c in seen]
+    return ordered + sorted(set(seen).difference(ordered))
+
+
+def key_union(records: DataFrame, summary: DataFrame | None = None) -> list:
     """Distinct record keys, declared columns first in their order, then extra keys by name.
 
     The result is schema metadata (bounded by the width of the records), so it
     is the one thing brought back to the driver.
     """
+    if summary is not None:
+        seen = {r.k for r in summary.select(F.explode("keys").alias("k")).distinct().collect()}
+        return ordered_keys(seen)
     seen = {r.k for r in records.select(F.explode(F.map_keys("m")).alias("k")).distinct().collect()}
     declared = [c for cols in DECLARED.values() for c in cols]
     ordered = [c for c in dict.fromkeys(declared) if c in seen]
@@ -59,7 +79,8 @@ def flatten(records: DataFrame, keys) -> DataFrame:
     return records.select("dataset_id", "record_ord", *[F.col("m")[k].alias(k) for k in keys])
 
 
-def validate_pages(pages: DataFrame, records: DataFrame, datasets=tuple(DECLARED)) -> None:
+def validate_pages(pages: DataFrame, records: DataFrame, datasets=tuple(DECLARED),
+                   summary: DataFrame | None = None) -> None:
     """Raises on a page without a successful fetch, a hole between pages or an empty dataset.
 
     Each test is a distributed aggregate or anti join; only the first offending
@@ -71,7 +92,8 @@ def validate_pages(pages: DataFrame, records: DataFrame, datasets=tuple(DECLARED
     if unserved:
         r = unserved[0]
         raise FeedGapError(f"dataset {r.dataset_id}: page at offset {r.page_offset} has no successful fetch")
-    sizes = records.groupBy("dataset_id", "page_offset").agg(F.count(F.lit(1)).alias("n"))
+    sizes = (summary.select("dataset_id", "page_offset", "n") if summary is not None else
+             records.groupBy("dataset_id", "page_offset").agg(F.count(F.lit(1)).alias("n")))
     ends = sizes.select("dataset_id", (F.col("page_offset") + F.col("n")).alias("page_offset"))
     last = sizes.groupBy("dataset_id").agg(F.max(F.col("page_offset") + F.col("n")).alias("_end"),
                                            F.min("page_offset").alias("_start"))
@@ -92,9 +114,10 @@ def validate_pages(pages: DataFrame, records: DataFrame, datasets=tuple(DECLARED
 def land_feed_pages(pages: DataFrame, datasets=tuple(DECLARED), validate: bool = True) -> DataFrame:
     """Flat all-text records of every dataset, one copy per page, failing on gaps."""
     records = page_records(pages)
+    summary = page_summary(records)
     if validate:
-        validate_pages(pages, records, datasets)
-    return flatten(records, key_union(records))
+        validate_pages(pages, records, datasets, summary)
+    return flatten(records, key_union(records, summary))
 
 
 def source_count(pages: DataFrame) -> DataFrame:
