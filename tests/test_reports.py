@@ -85,5 +85,6 @@ def test_review_sample_counts_and_rows(spark, root):
 
 def test_review_sample_plan_limits_rows_before_shuffle(spark, root):
     m = model.CapacityModel.from_root(spark, root, run_ts="2027-01-01 00:00:00")
-    plan = reports.reject_review_sample(m.rejects, k=3)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+    sample = reports.reject_review_sample(m.rejects, k=3)
+    sample.collect()
+    assert sample._jdf.queryExecution().executedPlan().toString().count("WindowGroupLimit") >= 2
