@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from capwarden import specs
 from capwarden.functions import cleaning as C
 from capwarden.operators import profiling as P, quality as Q
 from capwarden.plans.model import CapacityModel
@@ -110,5 +109,3 @@ def run_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Orphans, null provider names, row balance and the verdict."""
     return gate(CapacityModel.from_root(spark, root))
 
-
-_ = specs

@@ -161,8 +161,6 @@ SELECT 'capacity_reports' AS source_table, coalesce(reason, 'Error no categoriza
 FROM reject_rows GROUP BY reason""")
 
 
-_ = specs
-
 _REGISTRY_ALL = ("ingest_ord",) + specs.REGISTRY_COLUMNS + ("loaded_at",)
 _CAPACITY_ALL = ("ingest_ord",) + specs.CAPACITY_COLUMNS + ("loaded_at",)
 _EXTRACTS = (("provider_sites", _REGISTRY_ALL), ("capacity_reports", _CAPACITY_ALL))

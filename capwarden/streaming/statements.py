@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from capwarden.plans.reference_sql import with_model
+from capwarden.plans.statements import with_model
 
 _INGESTED = """
 , ingested AS (

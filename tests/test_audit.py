@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from capwarden.plans import audit, reference_sql as R
+from capwarden.plans import audit, statements as R
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
@@ -27,6 +27,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, job, sql):
+def test_matches_statements(spark, root, job, sql):
     from tests.compare import assert_same
     assert_same(job(spark, root), root, sql)

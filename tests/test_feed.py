@@ -4,7 +4,7 @@ import os
 import pytest
 
 from capwarden import specs
-from capwarden.sources import feed, reference_sql as R
+from capwarden.sources import feed, statements as R
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "odd"])
@@ -35,7 +35,7 @@ def expected_records(pages):
 @pytest.mark.parametrize("job,sql", [(feed.run_source_count, R.SOURCE_COUNT_SQL),
                                      (feed.run_feed_schema_drift, R.FEED_SCHEMA_DRIFT_SQL)],
                          ids=["source_count", "feed_schema_drift"])
-def test_matches_reference_sql(spark, root, job, sql):
+def test_matches_statements(spark, root, job, sql):
     from tests.compare import assert_same
     assert_same(job(spark, root), root, sql)
 

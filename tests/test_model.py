@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from capwarden.plans import model, reference_sql as R, views
+from capwarden.plans import model, statements as R, views
 
 RUN_TS = dt.datetime(2027, 1, 1, 3, 0, 0)
 
@@ -28,17 +28,17 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, job, sql):
+def test_matches_statements(spark, root, job, sql):
     from tests.compare import assert_same
     assert_same(job(spark, root), root, sql)
 
 
-def test_rejects_match_reference_sql(spark, root):
+def test_rejects_match_statements(spark, root):
     from tests.compare import assert_same
     assert_same(model.run_rejects(spark, root, RUN_TS), root, R.rejects_sql(str(RUN_TS)))
 
 
-def test_reject_summary_matches_reference_sql(spark, root):
+def test_reject_summary_matches_statements(spark, root):
     from tests.compare import assert_same
     assert_same(views.run_view_reject_summary(spark, root, RUN_TS), root, R.view_reject_summary_sql(str(RUN_TS)))
 

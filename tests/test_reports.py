@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from capwarden.plans import model, reference_sql as R, reports
+from capwarden.plans import model, statements as R, reports
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
@@ -38,7 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, job, sql):
+def test_matches_statements(spark, root, job, sql):
     from tests.compare import assert_same
     assert_same(job(spark, root), root, sql)
 

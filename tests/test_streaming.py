@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from capwarden.plans.model import build_dim_provider
 from capwarden.sources.tables import read_capacity, read_registry
-from capwarden.streaming import capacity as S, reference_sql as R
+from capwarden.streaming import capacity as S, statements as R
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, root, job, sql):
+def test_matches_statements(spark, root, job, sql):
     from tests.compare import assert_same
     assert_same(job(spark, root), root, sql)
 

@@ -138,7 +138,7 @@ def test_comments_reach_storage_and_dictionary(spark, root, scratch):
     ("run_warehouse_full_refresh", "WAREHOUSE_FULL_REFRESH_SQL"),
     ("run_warehouse_restart_after_stop", "WAREHOUSE_FULL_REFRESH_SQL"),
 ])
-def test_jobs_match_reference_sql(spark, root, job, sql):
-    from capwarden.plans import reference_sql as R
+def test_jobs_match_statements(spark, root, job, sql):
+    from capwarden.plans import statements as R
     from tests.compare import assert_same
     assert_same(getattr(refresh, job)(spark, root), root, getattr(R, sql))
