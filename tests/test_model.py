@@ -55,3 +55,14 @@ def test_ids_are_dense(spark, root):
         r = df.agg(F.count("*").alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"),
                    F.count_distinct(col).alias("d")).first()
         assert (r.lo, r.hi, r.d) == (1, r.n, r.n)
+
+
+def test_results_do_not_depend_on_partitioning(spark, root):
+    from capwarden.sources.tables import read_capacity, read_registry
+    a = model.CapacityModel(read_registry(spark, root), read_capacity(spark, root), RUN_TS, bucket_size=64)
+    b = model.CapacityModel(read_registry(spark, root).repartition(7, "municipiosede"),
+                            read_capacity(spark, root).repartition(5, "nit_ips"), RUN_TS, bucket_size=1 << 20)
+    for name in ("dim_department", "dim_municipality", "dim_provider", "fact_capacity", "rejects"):
+        left = sorted(map(tuple, getattr(a, name).collect()), key=str)
+        right = sorted(map(tuple, getattr(b, name).collect()), key=str)
+        assert left == right, name

@@ -142,3 +142,14 @@ def test_jobs_match_statements(spark, root, job, sql):
     from capwarden.plans import statements as R
     from tests.compare import assert_same
     assert_same(getattr(refresh, job)(spark, root), root, getattr(R, sql))
+
+
+def test_strict_bounds_block_publishing(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    wh = Warehouse(spark, scratch)
+    reg, cap = _sources(spark, root)
+    with pytest.raises(refresh.PublishBlocked, match="service_name over 500"):
+        refresh.full_refresh(wh, reg, cap, run_ts=RUN_TS, strict_bounds=True)
+    assert not set(wh.current()) & set(refresh.CORE_ORDER)
+    last = wh.run_log().orderBy(F.desc("log_id")).first()
+    assert last.status == specs.STATUS_FAILED and "PublishBlocked" in last.message
