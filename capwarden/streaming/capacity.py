@@ -61,7 +61,8 @@ def classify(records: DataFrame, providers: DataFrame) -> DataFrame:
     is_fact = F.col("provider_id").isNotNull()
     return resolved.select(
         "ingest_ord", F.when(is_fact, F.lit("fact")).otherwise(F.lit("reject")).alias("kind"), "provider_id",
-        "quantity", "cutoff_date", F.when(~is_fact, reject_reason_column()).alias("reason"), *extra)
+        "quantity", "cutoff_date", F.when(~is_fact, reject_reason_column()).alias("reason"), *extra,
+        F.col("service_code"))
 
 
 def ingest_batch(records: DataFrame, providers: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def start_ingest(stream: DataFrame, providers: DataFrame, out: str, checkpoint:
     replayed after a restart replaces its own output; together with the
     checkpoint this gives exactly-once results.
     """
-    classified = classify(drop_landing_repeats(stream), providers).drop("event_ts")
+    classified = classify(drop_landing_repeats(stream), providers).drop("event_ts", "service_code")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -142,26 +143,30 @@ def streaming_arrivals_by_day(classified_stream: DataFrame) -> DataFrame:
                     clock_time(spark, F.col("w.end")).alias("window_end"), "records", "rejects", "units")
 
 
-def late_reports(records: DataFrame, late_days: int = LATE_DAYS, bucket: str = "hour") -> DataFrame:
-    """Records whose cutoff date lies more than ``late_days`` behind the latest cutoff date of
-    everything that landed strictly earlier.
+def earlier_max(per_time: DataFrame, value: str, bucket: str = "hour") -> DataFrame:
+    """For each distinct landing time, the maximum of ``value`` over strictly earlier landing times.
 
-    The running maximum is computed in two levels so no task holds the whole
-    stream: the maximum per landing time, a running maximum of per-``bucket``
-    maxima over the small bucket table, and a running maximum inside each
-    bucket.
+    Computed in two levels so no task holds the whole input: a running maximum
+    of per-``bucket`` maxima over the small bucket table, and a running maximum
+    inside each bucket.
     """
-    rows = records.dropDuplicates(["ingest_ord"]).select(
-        "ingest_ord", "loaded_at", C.lenient_date("fecha_corte").alias("cutoff_date"))
-    per_time = (rows.groupBy("loaded_at").agg(F.max("cutoff_date").alias("_mx"))
-                .withColumn("_b", F.date_trunc(bucket, F.col("loaded_at"))))
-    buckets = per_time.groupBy("_b").agg(F.max("_mx").alias("_bmx"))
+    timed = per_time.withColumn("_b", F.date_trunc(bucket, F.col("loaded_at")))
+    buckets = timed.groupBy("_b").agg(F.max(value).alias("_bmx"))
     earlier_buckets = buckets.select(
         "_b", F.max("_bmx").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))
-    inside = per_time.withColumn("_in", F.max("_mx").over(
+    inside = timed.withColumn("_in", F.max(value).over(
         Window.partitionBy("_b").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)))
-    marks = (inside.join(earlier_buckets, "_b")
-             .select("loaded_at", F.date_sub(F.greatest("_in", "_prev"), late_days).alias("watermark")))
+    return inside.join(earlier_buckets, "_b").select("loaded_at", F.greatest("_in", "_prev").alias("earlier_max"))
+
+
+def late_reports(records: DataFrame, late_days: int = LATE_DAYS, bucket: str = "hour") -> DataFrame:
+    """Records whose cutoff date lies more than ``late_days`` behind the latest cutoff date of
+    everything that landed strictly earlier."""
+    rows = records.dropDuplicates(["ingest_ord"]).select(
+        "ingest_ord", "loaded_at", C.lenient_date("fecha_corte").alias("cutoff_date"))
+    per_time = rows.groupBy("loaded_at").agg(F.max("cutoff_date").alias("_mx"))
+    marks = earlier_max(per_time, "_mx", bucket).select(
+        "loaded_at", F.date_sub("earlier_max", late_days).alias("watermark"))
     return (rows.join(marks, "loaded_at")
             .filter(F.col("cutoff_date").isNotNull() & (F.col("cutoff_date") < F.col("watermark")))
             .select("ingest_ord", "loaded_at", "cutoff_date", "watermark"))
@@ -226,3 +231,83 @@ def run_late_capacity_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def run_capacity_by_cutoff_month_stream(spark: SparkSession, root: str) -> DataFrame:
     return units_by_cutoff_month(_ingested(spark, root, with_group=True), late_reports(read_capacity(spark, root)))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def start_monthly_units(stream: DataFrame, providers: DataFrame, out: str, checkpoint: str,
+                        late_days: int = LATE_DAYS, available_now: bool = True):
+    """Monthly fact units by capacity group from a stream of arrivals in landing-time order.
+
+    Each micro-batch carries the running maximum cutoff date of everything
+    landed before it; a record is late when its cutoff date lies more than
+    ``late_days`` behind the maximum of all records landed strictly earlier
+    (inside the batch, by a running maximum over landing times).  On-time fact
+    records are aggregated per (month, group) into a small partial table, and a
+    month window is emitted once the watermark has passed its end, after which
+    no on-time record can reach it.  Every output is written under its batch id
+    with overwrite, so a replayed batch replaces its own output.
+    """
+    spark = stream.sparkSession
+    classified = classify(drop_landing_repeats(stream), providers).drop("event_ts")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        prev = None
+        if _exists(spark, f"{out}/state"):
+            prev = (spark.read.parquet(f"{out}/state").filter(F.col("batch") < batch_id)
+                    .agg(F.max("max_cutoff").alias("m")).first().m)
+        per_time = batch.groupBy("loaded_at").agg(F.max("cutoff_date").alias("_mx"))
+        marks = earlier_max(per_time, "_mx").select(
+            "loaded_at", F.greatest("earlier_max", F.lit(prev).cast("date")).alias("_seen"))
+        rows = batch.join(marks, "loaded_at")
+        late = F.col("cutoff_date") < F.date_sub("_seen", late_days)
+        on_time = rows.filter((F.col("kind") == "fact") & F.col("cutoff_date").isNotNull()
+                              & ~F.coalesce(late, F.lit(False)))
+        (on_time.groupBy(F.trunc("cutoff_date", "month").alias("month_start"), "service_code")
+         .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("long")).alias("units"))
+         .write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}"))
+        top = batch.agg(F.max("cutoff_date").alias("m")).first().m
+        now = max([d for d in (prev, top) if d is not None], default=None)
+        spark.createDataFrame([(now,)], "max_cutoff date").write.mode("overwrite").parquet(
+            f"{out}/state/batch={batch_id}")
+        if now is None:
+            return
+        windows = (spark.read.parquet(f"{out}/partials").groupBy("month_start", "service_code")
+                   .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units")))
+        closed = windows.filter(F.add_months("month_start", 1) <= F.date_sub(F.lit(now).cast("date"), late_days))
+        if _exists(spark, f"{out}/emitted"):
+            done = spark.read.parquet(f"{out}/emitted").filter(F.col("batch") < batch_id).drop("batch")
+            closed = closed.join(done.select("month_start", "service_code"), ["month_start", "service_code"],
+                                 "left_anti")
+        closed.write.mode("overwrite").parquet(f"{out}/emitted/batch={batch_id}")
+
+    writer = classified.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def monthly_units_result(spark: SparkSession, out: str, flush: bool = True) -> DataFrame:
+    """Emitted month windows; with ``flush`` the windows still open at the end of the stream too."""
+    emitted = spark.read.parquet(f"{out}/emitted").drop("batch")
+    if not flush:
+        return emitted
+    windows = (spark.read.parquet(f"{out}/partials").groupBy("month_start", "service_code")
+               .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units")))
+    still_open = windows.join(emitted.select("month_start", "service_code"), ["month_start", "service_code"],
+                              "left_anti")
+    return emitted.unionByName(still_open).select("month_start", "service_code", F.col("lines").cast("long"),
+                                                  F.col("units").cast("long"))
+
+
+def streaming_reject_rate_by_hour(classified_stream: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Hourly landing windows as a streaming aggregate over the landing-time watermark."""
+    spark = classified_stream.sparkSession
+    w = classified_stream.groupBy(F.window("event_ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("kind") == "reject").alias("rejects"))
+    rate = F.col("rejects").cast("double") / F.col("records").cast("double")
+    return w.select(clock_time(spark, F.col("w.start")).alias("window_start"), "records", "rejects",
+                    rate.alias("reject_rate"), (rate > F.lit(threshold)).alias("alert"))

@@ -109,3 +109,37 @@ def test_registry_stream_equals_batch_upsert(spark, data_root, scratch):
     got = sorted(tuple(r) for r in RS.current_dimension(spark, f"{scratch}/out").collect())
     want = sorted(tuple(r) for r in changes.run_provider_dim_upsert(spark, root).collect())
     assert got == want
+
+
+def test_monthly_units_stream_equals_batch(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    providers = build_dim_provider(read_registry(spark, root))
+    src = f"{scratch}/arrivals"
+    _split_by_day(spark, root, src)
+    q = S.start_monthly_units(S.arrivals(spark, src + "/*", max_files_per_trigger=1), providers, f"{scratch}/out",
+                              f"{scratch}/ck")
+    q.awaitTermination()
+    emitted = S.monthly_units_result(spark, f"{scratch}/out", flush=False)
+    keys = emitted.select("month_start", "service_code")
+    assert keys.count() == keys.distinct().count() > 0
+    got = sorted(map(tuple, S.monthly_units_result(spark, f"{scratch}/out").collect()), key=str)
+    cap = read_capacity(spark, root)
+    want_df = S.units_by_cutoff_month(S.ingest_batch(cap, providers), S.late_reports(cap))
+    want = sorted(map(tuple, want_df.select("month_start", "service_code", "lines", "units").collect()), key=str)
+    assert got == want
+
+
+def test_streaming_hourly_rate_matches_batch(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    providers = build_dim_provider(read_registry(spark, root))
+    src = f"{scratch}/arrivals"
+    _split_by_day(spark, root, src)
+    classified = S.classify(S.drop_landing_repeats(S.arrivals(spark, src + "/*", max_files_per_trigger=3)),
+                            providers)
+    q = (S.streaming_reject_rate_by_hour(classified).writeStream.outputMode("update").format("memory")
+         .queryName("hourly_rate_test").trigger(availableNow=True).start())
+    q.awaitTermination()
+    latest = {r.window_start: tuple(r) for r in spark.sql("SELECT * FROM hourly_rate_test").collect()}
+    want = {r.window_start: tuple(r) for r in S.reject_rate_by_hour(S.ingest_batch(read_capacity(spark, root),
+                                                                                    providers)).collect()}
+    assert latest == want
