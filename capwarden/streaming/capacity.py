@@ -207,14 +207,8 @@ def run_capacity_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(specs.CAPACITY_SCHEMA).parquet(f"{base}/out")
 
 
-def _ingested(spark, root, with_group=False):
-    recs = read_capacity(spark, root)
-    out = ingest_batch(recs, _providers(spark, root))
-    if with_group:
-        groups = recs.dropDuplicates(["ingest_ord"]).select("ingest_ord",
-                                                            F.col("nom_grupo_capacidad").alias("service_code"))
-        out = out.join(groups, "ingest_ord")
-    return out
+def _ingested(spark, root):
+    return ingest_batch(read_capacity(spark, root), _providers(spark, root))
 
 
 def run_capacity_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +224,7 @@ def run_late_capacity_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_capacity_by_cutoff_month_stream(spark: SparkSession, root: str) -> DataFrame:
-    return units_by_cutoff_month(_ingested(spark, root, with_group=True), late_reports(read_capacity(spark, root)))
+    return units_by_cutoff_month(_ingested(spark, root), late_reports(read_capacity(spark, root)))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
