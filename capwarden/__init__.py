@@ -8,4 +8,4 @@ dictionary.  Every step is a DataFrame transformation planned by Catalyst, so
 the same code runs on a laptop and on a large cluster.
 """
 
-__all__ = ["functions", "operators", "sources", "plans", "streaming", "warehouse", "specs"]
+__all__ = ["functions", "operators", "sources", "plans", "streaming", "warehouse", "specs", "session"]

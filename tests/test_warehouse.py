@@ -153,3 +153,18 @@ def test_strict_bounds_block_publishing(spark, data_root, scratch):
     assert not set(wh.current()) & set(refresh.CORE_ORDER)
     last = wh.run_log().orderBy(F.desc("log_id")).first()
     assert last.status == specs.STATUS_FAILED and "PublishBlocked" in last.message
+
+
+def test_refresh_laws_hold_on_odd_tables(spark, data_root, scratch):
+    root = os.path.join(data_root, "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables")
+    wh = Warehouse(spark, scratch)
+    reg, cap = _sources(spark, root)
+    counts = {r.table_name: r.row_count for r in refresh.full_refresh(wh, reg, cap, run_ts=RUN_TS).collect()}
+    assert counts["fact_capacity"] + counts["rejects"] == cap.count()
+    for name, key in (("dim_provider", "provider_id"), ("fact_capacity", "capacity_id"), ("rejects", "reject_id")):
+        ids = sorted(r[0] for r in wh.table(name).select(key).collect())
+        assert ids == list(range(1, counts[name] + 1))
+    summary = wh.run_log().orderBy(F.desc("log_id")).first()
+    assert summary.target == "PIPELINE_GLOBAL" and summary.status in (specs.STATUS_OK, specs.STATUS_WARN)
