@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 # Largest row count of a dimension that is broadcast on purpose.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -26,13 +26,16 @@ HOT_KEY_SHARE = 0.01
 def hot_keys(big: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     """Non-null key values holding at least ``share`` of the rows of ``big``.
 
-    One grouped count of the key column (column-pruned, map-side combined);
-    the result has at most ``1 / share`` values, so it is safe to bring back.
+    A row count (answered from file metadata when ``big`` is a pruned scan) and
+    one grouped count of the key column (map-side combined); the result has at
+    most ``1 / share`` values, so it is safe to bring back.
     """
+    total = big.count()
+    if total == 0:
+        return []
     counts = big.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    heavy = counts.select("_k", (F.col("_n") >= total * F.lit(share)).alias("_hot")).filter("_hot")
-    return [r._k for r in heavy.filter(F.col("_k").isNotNull()).collect()]
+    heavy = counts.filter(F.col("_k").isNotNull() & (F.col("_n") >= F.lit(share * total)))
+    return [r._k for r in heavy.collect()]
 
 
 def skew_aware_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
