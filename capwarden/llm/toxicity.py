@@ -61,7 +61,7 @@ def telling_terms(hashes: np.ndarray, labels: np.ndarray, share: float, rows: in
 
 
 def fit(labelled: DataFrame, most_terms: int = 512, factors: int = 4, rounds: int = 300, rate: float = 0.1,
-        decay: float = 1e-4, seed: int = 7) -> Machine:
+        decay: float = 1e-5, seed: int = 7) -> Machine:
     """A machine learnt from ``(text, label)`` rows with labels 0 and 1, which are brought to one place.
 
     Pass a bounded sample.  Rows with a null label are left out; labels that are
