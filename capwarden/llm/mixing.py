@@ -71,7 +71,8 @@ def quotas(sized: DataFrame, targets: DataFrame, rounds: int = MOST_ROUNDS) -> D
         targets["source"], "size", "place", "queued", "source_size", "target",
         F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("round"))
     reached = F.col("round") * F.col("source_size") + F.col("queued")
-    timed = copies.filter(reached - F.col("size") < F.col("target")).select(
+    # A document belongs to its source's share if half of it lies before the target, which keeps the share nearest.
+    timed = copies.filter(reached - F.col("size") / 2 <= F.col("target")).select(
         "source", "size", "place", "round", (reached / F.col("target")).alias("finish"))
     in_order = running_total(timed.withColumn("slot", F.floor(F.col("finish") * (1 << BUCKET_BITS))), "size", "taken",
                              [], "slot", ["finish", "place", "source"])
