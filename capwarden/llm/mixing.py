@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from capwarden.llm.tables import documents, running_total
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACES = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_ROUNDS = 3
 BUCKET_BITS = 12
 
 
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")).cast("long")
 
 
 def shuffled(seed: int = 0) -> Column:
