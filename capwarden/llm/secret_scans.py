@@ -84,7 +84,9 @@ class Scanner:
         return [(points[start], points[end], r) for start, end, r in found]
 
 
-scanner = lru_cache(maxsize=4)(Scanner)
+@lru_cache(maxsize=4)
+def scanner(rules: tuple[Rule, ...]) -> Scanner:
+    return Scanner(rules)
 
 
 def secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:

@@ -109,7 +109,9 @@ class Encoder:
         return found[starts_word:].decode("utf-8", "replace")
 
 
-encoder = lru_cache(maxsize=2)(Encoder)
+@lru_cache(maxsize=2)
+def encoder(pieces: tuple[tuple[str, float | None], ...]) -> Encoder:
+    return Encoder(pieces)
 
 
 def encode(text: Column, model_file: str) -> Column:

@@ -79,7 +79,9 @@ class PieceCounter:
         return done
 
 
-counter = lru_cache(maxsize=2)(PieceCounter)
+@lru_cache(maxsize=2)
+def counter(pieces: frozenset[str]) -> PieceCounter:
+    return PieceCounter(pieces)
 
 
 def token_count(text: Column, pieces: frozenset[str]) -> Column:
