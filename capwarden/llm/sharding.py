@@ -100,7 +100,10 @@ def moved(shard: Column, place: Column, plan: list[tuple[int, int, int]]) -> Col
     blocks = [{"old": old, "last": (1 << 63) - 1 if ends[old] == i else last, "new": new}
               for i, (old, last, new) in enumerate(plan)]
     known = F.from_json(F.lit(json.dumps(blocks)), "array<struct<old long, last long, new long>>")
-    return F.get(F.filter(known, lambda b: (b["old"] == shard) & (place <= b["last"])), 0)["new"]
+    # One array element binds the row's values, so that they are not worked out again for each block.
+    here = F.array(F.struct(shard.alias("shard"), place.alias("place")))
+    return F.get(F.transform(here, lambda row: F.get(F.filter(
+        known, lambda b: (b["old"] == row["shard"]) & (row["place"] <= b["last"])), 0)["new"]), 0)
 
 
 def resharded(docs: DataFrame, shard: Column, shards: int = SHARDS) -> DataFrame:
@@ -128,11 +131,13 @@ def rewritten(docs: DataFrame, folder: str) -> DataFrame:
     written again; their documents are read where they are.  Each task writes
     its own files for each shard, so texts are not shuffled.
     """
-    crossed = docs.filter("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("s")).distinct()
-    changed = [r.s for r in crossed.collect()]
-    docs.filter(F.col("shard").isin(changed)).withColumn("to_shard", F.col("shard")).write.partitionBy("to_shard").parquet(folder)
+    ways = [tuple(r) for r in docs.select("old_shard", "shard").distinct().collect()]
+    changed = {s for way in ways if way[0] != way[1] for s in way}
+    still = [new for _, new in ways if new not in changed]
+    (docs.filter(~F.col("shard").isin(still)).withColumn("to_shard", F.col("shard")).write.partitionBy("to_shard")
+     .parquet(folder))
     new = docs.sparkSession.read.schema(docs.schema).parquet(folder).drop("to_shard")
-    return new.union(docs.filter(~F.col("shard").isin(changed)))
+    return new.union(docs.filter(F.col("shard").isin(still))) if still else new
 
 
 def run_sharding(spark: SparkSession, root: str) -> DataFrame:
