@@ -109,7 +109,8 @@ def without_secrets(text: Column, rules: tuple[Rule, ...] = RULES, mark: str = "
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        return pa.array([t and _masked(t, scanner(rules).spans(t), mark) for t in texts.to_pylist()], pa.string())
+        scan = scanner(rules).spans
+        return pa.array([t and _masked(t, scan(t), mark) for t in texts.to_pylist()], pa.string())
 
     return masked(text)
 

@@ -62,18 +62,25 @@ class Encoder:
             self.automaton.add_word(p, (len(p) - 1, p))
         self.automaton.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in whole), p[0]) for p in whole}
-        self.together = Memo(lambda pair: self.merge(pair[0] + pair[1]) == [*pair])
-        self.known = Memo(self._stretch)
+        self.together = Memo(self._go_together)
+        self.known = Memo(self._stretch, limit=600_000)
 
     def merge(self, text: str) -> list[str]:
         """The pieces that merging neighbours gives, best score first and leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = max((self.score.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+        parts, score = list(text), self.score.get
+        while True:
+            best, at = None, 0
+            for i, joined in enumerate(map(str.__add__, parts, parts[1:])):
+                found = score(joined)
+                if found is not None and (best is None or found > best):
+                    best, at = found, i
+            if best is None:
+                return parts
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+    def _go_together(self, pair: tuple[str, str]) -> bool:
+        joined = pair[0] + pair[1]
+        return joined not in self.score and self.merge(joined) == [*pair]
 
     def _stretch(self, text: str) -> bytes:
         longest = list(text)
@@ -120,7 +127,8 @@ def encode(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [encoder(pieces).encode(t or "") for t in texts.to_pylist()]
+        of = encoder(pieces).encode
+        found = [of(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -133,7 +141,8 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
-        return pa.array([encoder(pieces).decode(a or []) for a in arrays.to_pylist()], pa.string())
+        of = encoder(pieces).decode
+        return pa.array([of((a.values or pa.array([])).to_pylist()) for a in arrays], pa.string())
 
     return text(ids)
 
