@@ -142,7 +142,7 @@ def decode(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
         of = encoder(pieces).decode
-        return pa.array([of((a.values or pa.array([])).to_pylist()) for a in arrays], pa.string())
+        return pa.array([of(a.values.to_numpy().tolist() if a.is_valid else []) for a in arrays], pa.string())
 
     return text(ids)
 
