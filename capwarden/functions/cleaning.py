@@ -73,9 +73,14 @@ def fold_accents(c) -> Column:
     return _fold_udf(_col(c))
 
 
+def padded_code(c) -> Column:
+    """A municipality code with zeros in front up to five characters; longer codes stay whole."""
+    return F.when(F.length(_col(c)) < 5, F.lpad(_col(c), 5, "0")).otherwise(_col(c))
+
+
 def parent_code(c) -> Column:
     """Department code of a municipality code: zero-pad to five, keep the first two characters."""
-    return F.substring(F.lpad(_col(c), 5, "0"), 1, 2)
+    return F.substring(padded_code(c), 1, 2)
 
 
 def fill_default(c, value: str = NO_REPORT) -> Column:

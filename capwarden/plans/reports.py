@@ -76,7 +76,7 @@ def multi_site_providers(registry) -> DataFrame:
     """Tax ids whose registry sites lie in more than one (zero-padded) municipality."""
     rows = (registry.filter(F.col("numeroidentificacion").isNotNull())
             .select(F.col("numeroidentificacion").alias("tax_id"), "ingest_ord",
-                    F.lpad("municipiosede", 5, "0").alias("padded")))
+                    C.padded_code("municipiosede").alias("padded")))
     return (rows.groupBy("tax_id")
             .agg(F.count_distinct("padded").alias("municipalities"), F.count(F.lit(1)).alias("site_rows"),
                  F.min(F.struct("ingest_ord", "padded")).alias("_first"))
@@ -123,7 +123,7 @@ def unmatched_tax_id_candidates(resolved, providers) -> DataFrame:
 
 def municipality_code_collisions(municipalities) -> DataFrame:
     """Padded municipality codes held by more than one code as sent, with codes and names."""
-    grouped = (municipalities.groupBy(F.lpad("municipality_code", 5, "0").alias("padded_code"))
+    grouped = (municipalities.groupBy(C.padded_code("municipality_code").alias("padded_code"))
                .agg(F.array_sort(F.collect_list(F.struct("municipality_code", "municipality_name"))).alias("m"))
                .filter(F.size("m") > 1))
     return grouped.select("padded_code", F.transform("m", lambda r: r["municipality_code"]).alias("codes"),
@@ -214,7 +214,7 @@ def capacity_by_site_municipality(fact_with_site, registry) -> DataFrame:
     sites = first_per_key(registry.filter(F.col("codigohabilitacionsede").isNotNull()),
                           "codigohabilitacionsede", "ingest_ord", ["municipiosede"])
     sites = sites.select(F.col("codigohabilitacionsede").alias("c_digo_sede"),
-                         F.lpad("municipiosede", 5, "0").alias("site_municipality"))
+                         C.padded_code("municipiosede").alias("site_municipality"))
     per = (fact_with_site.groupBy("c_digo_sede", "service_code", "provider_id")
            .agg(_units().alias("_units"), F.count(F.lit(1)).alias("_lines")))
     return (per.join(sites, "c_digo_sede", "left")

@@ -60,3 +60,16 @@ def run_table_scan(spark: SparkSession, root: str) -> DataFrame:
 def run_conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """The registry extract under its column contract: declared columns, in order, as text."""
     return read_registry(spark, root)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """The table ``name`` under ``root`` as a stream, be it one file or a folder of part files.
+
+    Spark streams folders only, so a single file is picked out of ``root`` by its name.
+    """
+    path = f"{root}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from capwarden import specs
 from capwarden.functions import cleaning as C
 from capwarden.plans.model import build_dim_provider, clean_capacity, reject_reason_column, resolve_providers
-from capwarden.sources.tables import read_capacity, read_registry
+from capwarden.sources.tables import read_capacity, read_registry, stream_table
 
 INGEST_COLUMNS = ("ingest_ord", "kind", "provider_id", "quantity", "cutoff_date", "reason")
 DEDUP_DELAY = "3 days"
@@ -190,7 +190,7 @@ def run_capacity_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     import uuid
 
     base = f"{shared_root(spark)}/stream-ingest-{uuid.uuid4().hex}"
-    q = start_ingest(arrivals(spark, root, "capacity_reports.parquet"), _providers(spark, root),
+    q = start_ingest(stream_table(spark, root, "capacity_reports", specs.CAPACITY_SCHEMA), _providers(spark, root),
                      f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return read_ingested(spark, f"{base}/out").drop("loaded_at")
@@ -202,7 +202,7 @@ def run_capacity_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     import uuid
 
     base = f"{shared_root(spark)}/stream-dedup-{uuid.uuid4().hex}"
-    q = start_dedup(arrivals(spark, root, "capacity_reports.parquet"), f"{base}/out", f"{base}/checkpoint")
+    q = start_dedup(stream_table(spark, root, "capacity_reports", specs.CAPACITY_SCHEMA), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(specs.CAPACITY_SCHEMA).parquet(f"{base}/out")
 

@@ -18,7 +18,7 @@ from capwarden import specs
 from capwarden.plans.changes import next_registry, provider_dim_upsert
 from capwarden.plans.model import build_dim_provider
 from capwarden.sources.feed import chosen_pages, page_records
-from capwarden.sources.tables import read_registry
+from capwarden.sources.tables import read_registry, stream_table
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("dataset_id", T.StringType()),
@@ -83,7 +83,7 @@ def run_registry_change_stream(spark: SparkSession, root: str) -> DataFrame:
 
     base_dir = f"{shared_root(spark)}/registry-stream-{uuid.uuid4().hex}"
     base = build_dim_provider(read_registry(spark, root))
-    q = start_registry_changes(page_stream(spark, root, "feed_pages.parquet"), base, f"{base_dir}/out",
+    q = start_registry_changes(stream_table(spark, root, "feed_pages", PAGE_SCHEMA), base, f"{base_dir}/out",
                                f"{base_dir}/checkpoint")
     q.awaitTermination()
     return current_dimension(spark, f"{base_dir}/out")

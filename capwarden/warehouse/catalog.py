@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from capwarden import specs
+from capwarden.plans import views
 
 
 def with_comments(df: DataFrame, table: str) -> DataFrame:
@@ -19,37 +22,25 @@ def with_comments(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-# Reporting views as Spark SQL over the catalog tables; the freshness view reads today's date.
-VIEW_SQL = {
-    "view_provider_profile": """
-        SELECT p.provider_name, p.tax_id, p.provider_class, p.legal_nature, f.service_name, f.quantity, f.cutoff_date
-        FROM {core}.fact_capacity f JOIN {core}.dim_provider p ON f.provider_id = p.provider_id""",
-    "view_freshness_status": """
-        SELECT p.provider_name, p.provider_class, f.service_name, f.quantity, f.cutoff_date,
-               CASE WHEN datediff(current_date(), f.cutoff_date) > 365 THEN 'Información Desactualizada'
-                    WHEN datediff(current_date(), f.cutoff_date) > 180 THEN 'Requiere Actualización'
-                    ELSE 'Información Vigente' END AS freshness
-        FROM {core}.fact_capacity f JOIN {core}.dim_provider p ON f.provider_id = p.provider_id""",
-    "view_capacity_by_municipality": """
-        SELECT d.department_name, m.municipality_name, min(f.service_name) AS service_name,
-               CAST(sum(f.quantity) AS BIGINT) AS total_units, count(DISTINCT f.provider_id) AS provider_count
-        FROM {core}.fact_capacity f
-        JOIN {core}.dim_provider p ON f.provider_id = p.provider_id
-        JOIN {core}.dim_municipality m ON p.municipality_code = m.municipality_code
-        JOIN {core}.dim_department d ON m.department_code = d.department_code
-        GROUP BY d.department_name, m.municipality_name, rtrim(upper(f.service_name))""",
-    "view_reject_summary": """
-        SELECT source_table, coalesce(reason, 'Error no categorizado') AS reason, count(*) AS reject_count,
-               max(rejected_at) AS last_rejected_at,
-               CAST(round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS DECIMAL(5,2)) AS percent
-        FROM {staging}.rejects GROUP BY source_table, reason""",
-}
-
-
-def register_catalog(spark: SparkSession, wh, core: str = "core", staging: str = "staging") -> DataFrame:
-    """Creates the two layers as catalog databases inside the warehouse folder, points external
-    tables at the published versions (with their comments) and defines the reporting views.
+def reporting_views(spark: SparkSession, core: str, staging: str, as_of: dt.date) -> dict[str, DataFrame]:
+    """The four reporting views over the catalog's tables."""
+    fact, providers, municipalities, departments = (
+        spark.table(f"{core}.{t}") for t in ("fact_capacity", "dim_provider", "dim_municipality", "dim_department"))
+    return {
+        "view_provider_profile": views.view_provider_profile(fact, providers),
+        "view_freshness_status": views.view_freshness_status(fact, providers, as_of),
+        "view_capacity_by_municipality": views.view_capacity_by_municipality(fact, providers, municipalities, departments),
+        "view_reject_summary": views.view_reject_summary(spark.table(f"{staging}.rejects")),
+    }
+
+
+def register_catalog(spark: SparkSession, wh, core: str = "core", staging: str = "staging",
+                     as_of: dt.date | None = None) -> DataFrame:
+    """Creates the two layers as catalog databases inside the warehouse folder and points them at the
+    published versions, with their comments; the reporting views become views of the session.
 
+    A table published in several folders, as after an append, is a view over all of them.
+    ``as_of`` is the day for which the freshness labels hold, today by default.
     Returns the registered tables and views.
     """
     layer_db = {"core": core, "staging": staging}
@@ -59,15 +50,21 @@ def register_catalog(spark: SparkSession, wh, core: str = "core", staging: str =
     for name, (path, _) in wh.current().items():
         spec = specs.SPECS.get(name)
         db = layer_db[spec.layer] if spec else staging
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+        old = {t.name: t.tableType for t in spark.catalog.listTables(db) if not t.isTemporary}
+        if name in old:
+            spark.sql(f"DROP {'VIEW' if old[name] == 'VIEW' else 'TABLE'} {db}.{name}")
         paths = path if isinstance(path, list) else [path]
-        spark.catalog.createTable(f"{db}.{name}", path=paths[0], source="parquet",
-                                  schema=spark.read.parquet(paths[0]).schema,
-                                  description=spec.comment if spec else None)
+        if len(paths) == 1:
+            spark.catalog.createTable(f"{db}.{name}", path=paths[0], source="parquet",
+                                      schema=spark.read.parquet(paths[0]).schema,
+                                      description=spec.comment if spec else None)
+        else:
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+            spark.sql(f"CREATE VIEW {db}.{name} AS {parts}")
         listed.append((db, name, "TABLE", spec.comment if spec else None))
-    for view, sql in VIEW_SQL.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {core}.{view} AS {sql.format(core=core, staging=staging)}")
-        listed.append((core, view, "VIEW", None))
+    for name, view in reporting_views(spark, core, staging, as_of or dt.date.today()).items():
+        view.createOrReplaceTempView(name)
+        listed.append((None, name, "VIEW", None))
     return spark.createDataFrame(listed, "database string, name string, kind string, comment string")
 
 
@@ -152,4 +149,4 @@ def run_warehouse_bootstrap(spark: SparkSession, root: str) -> DataFrame:
 
     wh = Warehouse.fresh(spark, "catalog")
     full_refresh(wh, read_table(spark, root, "provider_sites"), read_table(spark, root, "capacity_reports"))
-    return register_catalog(spark, wh)
+    return register_catalog(spark, wh, "capwarden_core", "capwarden_staging")

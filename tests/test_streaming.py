@@ -143,3 +143,15 @@ def test_streaming_hourly_rate_matches_batch(spark, data_root, scratch):
     want = {r.window_start: tuple(r) for r in S.reject_rate_by_hour(S.ingest_batch(read_capacity(spark, root),
                                                                                     providers)).collect()}
     assert latest == want
+
+
+def test_table_streams_read_files_and_folders_alike(spark, data_root, scratch):
+    from capwarden.streaming import registry as RS
+
+    root = os.path.join(data_root, "sf0.001")
+    for name in ("capacity_reports", "feed_pages", "provider_sites"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    rows = lambda job, at: sorted(job(spark, at).collect(), key=str)
+    assert rows(S.run_capacity_stream_ingest, scratch) == rows(S.run_capacity_stream_ingest, root) != []
+    assert len(rows(S.run_capacity_stream_dedup, scratch)) == len(rows(S.run_capacity_stream_dedup, root)) > 0
+    assert len(rows(RS.run_registry_change_stream, scratch)) == len(rows(RS.run_registry_change_stream, root)) > 0

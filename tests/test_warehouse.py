@@ -168,3 +168,20 @@ def test_refresh_laws_hold_on_odd_tables(spark, data_root, scratch):
         assert ids == list(range(1, counts[name] + 1))
     summary = wh.run_log().orderBy(F.desc("log_id")).first()
     assert summary.target == "PIPELINE_GLOBAL" and summary.status in (specs.STATUS_OK, specs.STATUS_WARN)
+
+
+def test_catalog_shows_all_folders_of_an_appended_table(spark, root):
+    from capwarden.functions import cleaning as C
+    from pyspark.sql import functions as F
+
+    wh = Warehouse.fresh(spark, "appended")
+    refresh.full_refresh(wh, *_sources(spark, root))
+    current = wh.current()
+    path, rows = current["rejects"]
+    paths = path if isinstance(path, list) else [path]
+    wh.current = lambda: current | {"rejects": (paths * 2, rows)}
+    catalog.register_catalog(spark, wh, "twice_core", "twice_staging")
+    assert spark.table("twice_staging.rejects").count() == 2 * spark.read.parquet(*paths).count()
+    assert spark.table("view_capacity_by_municipality").count() > 0
+    codes = spark.createDataFrame([("5001",), ("123456",), (None,)], "c string").select(C.padded_code(F.col("c"))).collect()
+    assert [r[0] for r in codes] == ["05001", "123456", None]
