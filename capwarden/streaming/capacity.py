@@ -70,6 +70,24 @@ def ingest_batch(records: DataFrame, providers: DataFrame) -> DataFrame:
     return classify(records.dropDuplicates(["ingest_ord"]), providers)
 
 
+def unseen(batch: DataFrame, batch_id: int, stored: list[str]) -> DataFrame:
+    """One copy of each ingest_ord of a micro-batch that no other batch has stored.
+
+    Copies share their landing time, so only stored rows of the batch's landing
+    times are read, and a record counts however late it arrives.
+    """
+    once = batch.dropDuplicates(["ingest_ord"])
+    span = batch.agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).first()
+    if batch_id == 0 or span.a is None:
+        return once
+    for path in stored:
+        before = batch.sparkSession.read.parquet(path).filter(
+            (F.col("batch") != batch_id) & F.col("loaded_at").between(F.lit(str(span.a)).cast("timestamp_ntz"),
+                                                                       F.lit(str(span.b)).cast("timestamp_ntz")))
+        once = once.join(before.select("ingest_ord"), "ingest_ord", "left_anti")
+    return once
+
+
 def start_ingest(stream: DataFrame, providers: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Starts the ingestion query: facts and rejects go to separate Parquet sinks.
 
@@ -77,16 +95,16 @@ def start_ingest(stream: DataFrame, providers: DataFrame, out: str, checkpoint:
     replayed after a restart replaces its own output; together with the
     checkpoint this gives exactly-once results.
     """
-    classified = classify(drop_landing_repeats(stream), providers).drop("event_ts", "service_code")
+    classified = classify(stream, providers).drop("service_code")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        fresh = unseen(batch, batch_id, [f"{out}/facts", f"{out}/rejects"]).persist()
         try:
             for kind in ("fact", "reject"):
-                (batch.filter(F.col("kind") == kind).drop("kind").write.mode("overwrite")
+                (fresh.filter(F.col("kind") == kind).drop("kind").write.mode("overwrite")
                  .parquet(f"{out}/{kind}s/batch={batch_id}"))
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
     writer = classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -103,9 +121,11 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_dedup(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Starts the de-duplicating copy of the landing into a Parquet sink (exactly once via its log)."""
-    writer = (drop_landing_repeats(stream).drop("event_ts").writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint))
+    """Starts the de-duplicating copy of the landing into a Parquet folder, exactly once and however late."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        unseen(batch, batch_id, [out]).select(*stream.columns).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -204,7 +224,7 @@ def run_capacity_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     base = f"{shared_root(spark)}/stream-dedup-{uuid.uuid4().hex}"
     q = start_dedup(stream_table(spark, root, "capacity_reports", specs.CAPACITY_SCHEMA), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.schema(specs.CAPACITY_SCHEMA).parquet(f"{base}/out")
+    return spark.read.parquet(f"{base}/out").drop("batch")
 
 
 def _ingested(spark, root):

@@ -155,3 +155,14 @@ def test_table_streams_read_files_and_folders_alike(spark, data_root, scratch):
     assert rows(S.run_capacity_stream_ingest, scratch) == rows(S.run_capacity_stream_ingest, root) != []
     assert len(rows(S.run_capacity_stream_dedup, scratch)) == len(rows(S.run_capacity_stream_dedup, root)) > 0
     assert len(rows(RS.run_registry_change_stream, scratch)) == len(rows(RS.run_registry_change_stream, root)) > 0
+
+
+def test_records_that_arrive_in_reverse_order_all_stay(spark, data_root, scratch):
+    records = spark.read.parquet(os.path.join(data_root, "sf0.001", "capacity_reports.parquet"))
+    days = sorted(records.select(F.date_trunc("month", "loaded_at").cast("string").alias("m")).distinct().collect(), reverse=True)
+    for day in days[::3] + days[1::3] + days[2::3]:
+        records.filter(F.date_trunc("month", "loaded_at").cast("string") == day.m).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    records.limit(50).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    S.start_dedup(S.arrivals(spark, f"{scratch}/in", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    kept = [r.ingest_ord for r in spark.read.parquet(f"{scratch}/out").select("ingest_ord").collect()]
+    assert len(kept) == len(set(kept)) == records.select("ingest_ord").distinct().count()
