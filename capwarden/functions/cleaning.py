@@ -156,6 +156,11 @@ def date_form(c, prefix: str = CUTOFF_PREFIX) -> Column:
             .otherwise(expr.when(fits, F.lit("invalid")).otherwise(F.lit("unparsed"))))
 
 
+def zoneless_time(at) -> Column:
+    """A ``datetime``, or its text, as a time without zone: the same clock reading whatever zone the session has."""
+    return F.lit(str(at)).cast("timestamp_ntz")
+
+
 def age_days(d, as_of) -> Column:
     """Calendar days from a date to ``as_of``."""
     return F.datediff(F.lit(as_of).cast("date") if not isinstance(as_of, Column) else as_of, _col(d))

@@ -46,14 +46,15 @@ def skew_aware_join(big: DataFrame, small: DataFrame, big_key: str, small_key: s
     partition gets the same salt) and the matching rows of ``small`` are
     replicated once per salt value; the join runs on (key, salt), spreading each
     hot key over ``salt_buckets`` tasks while the large side is read once.
-    Cold keys keep salt 0.  ``how`` is ``inner`` or ``left``; the hot-key list
+    Cold keys keep salt 0.  Null keys match nothing, so a left join spreads
+    them in the same way, with no row to replicate.  ``how`` is ``inner`` or ``left``; the hot-key list
     (at most ``1 / share`` values) is found by one grouped count of the key
     column unless given.
     """
     hot = hot_keys(big, big_key, share) if hot is None else list(hot)
-    if not hot:
+    if not hot and how == "inner":
         return big.join(small, big[big_key] == small[small_key], how)
-    is_hot_big = F.col(big_key).isin(hot)
+    is_hot_big = F.col(big_key).isNull() | F.col(big_key).isin(hot)
     salted_big = big.withColumn(
         "_salt", F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets)))
         .otherwise(F.lit(0)).cast("int"))

@@ -138,7 +138,7 @@ def fact_capacity_incremental(registry: DataFrame, capacity: DataFrame, watermar
 
     The watermark is a literal, so the scan filter reaches the Parquet reader
     and row groups landed earlier are skipped by their statistics."""
-    fresh = capacity if watermark is None else capacity.filter(F.col("loaded_at") > F.lit(watermark))
+    fresh = capacity if watermark is None else capacity.filter(F.col("loaded_at") > C.zoneless_time(watermark))
     resolved = resolve_providers(clean_capacity(fresh), build_dim_provider(registry))
     kind = F.when(F.col("provider_id").isNotNull(), F.lit("fact")).otherwise(F.lit("reject"))
     return resolved.select(kind.alias("kind"), "ingest_ord", "provider_id", "quantity", "cutoff_date")

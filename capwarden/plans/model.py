@@ -88,9 +88,9 @@ def resolve_providers(cleaned: DataFrame, providers: DataFrame, skew_split: bool
     """Left join from tax id to provider id; null and unknown tax ids keep a null id.
 
     The provider side has one row per tax id.  Tax ids holding a large share
-    of the lines (a hospital network) are joined map-side against a broadcast
-    of just their provider rows; the rest takes a shuffle join, which adaptive
-    execution may still turn into a broadcast when the provider side is small.
+    of the lines (a hospital network) and null tax ids are spread over many tasks
+    by a salt; adaptive execution may still turn the join into a broadcast when
+    the provider side is small.
     """
     lookup = providers.select(F.col("tax_id").alias("_tax_id"), "provider_id")
     if skew_split and not cleaned.isStreaming:
@@ -134,7 +134,7 @@ def reject_payload_column() -> Column:
 def run_time_column(run_ts) -> Column:
     if run_ts is None:
         return F.localtimestamp()
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return C.zoneless_time(run_ts)
 
 
 def build_rejects(resolved: DataFrame, run_ts=None, source_table: str = CAPACITY_SOURCE,

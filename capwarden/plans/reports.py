@@ -182,10 +182,14 @@ def provider_mix_by_department(providers, municipalities, departments) -> DataFr
 
 
 def department_capacity_share(by_department) -> DataFrame:
-    """Each department's percent of the nation's units per capacity group."""
+    """Each department's percent of the nation's units per capacity group.
+
+    The percent is null where the group's units add up to zero, or where negative
+    units leave so small a total that a share has more than three digits.
+    """
     total = F.sum("total_units").over(Window.partitionBy("service_code"))
     percent = F.when(total != 0, F.round(F.col("total_units").cast("decimal(38,0)") * F.lit(100) / total, 2)
-                     .cast("decimal(5,2)"))
+                     .try_cast("decimal(5,2)"))
     return by_department.select("department_code", "service_code", F.col("total_units").alias("units"),
                                 percent.alias("percent"))
 

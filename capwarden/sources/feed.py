@@ -35,9 +35,15 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record of the chosen pages: dataset_id, page_offset, record_ord and its key map."""
-    parsed = chosen_pages(pages).select(
-        "dataset_id", "page_offset", F.posexplode(F.from_json("body", RECORD_MAP)).alias("pos", "m"))
+    """One row per record of the chosen pages: dataset_id, page_offset, record_ord and its key map.
+
+    A page cut short or otherwise damaged fails the job with its offset, since
+    parsing would keep only the records before the damage.
+    """
+    damaged = F.raise_error(F.concat(F.lit("dataset "), "dataset_id", F.lit(": page at offset "), "page_offset",
+                                     F.lit(" is not a whole JSON array")))
+    records = F.when(F.json_array_length("body").isNull(), damaged).otherwise(F.from_json("body", RECORD_MAP))
+    parsed = chosen_pages(pages).select("dataset_id", "page_offset", F.posexplode(records).alias("pos", "m"))
     return parsed.select(
         "dataset_id", "page_offset", (F.col("page_offset") + F.col("pos")).cast("long").alias("record_ord"),
         F.map_filter("m", lambda k, v: v.isNotNull()).alias("m"))

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from capwarden import specs
+from capwarden.functions.cleaning import zoneless_time
 from capwarden.operators import quality as Q
 from capwarden.plans.audit import BOUNDED_COLUMNS, units_bound
 from capwarden.plans.model import (DEFAULT_AS_OF, build_dim_department, build_dim_municipality,
@@ -178,7 +179,7 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
     Independent writes (the two staging tables, the three dimensions, the fact
     and the rejects) are submitted together so their Spark jobs overlap.
     Returns ``(table_name, row_count)`` of the published tables.  On any
-    failure a FALLIDO row with the error text is logged and the error re-raised.
+    failure up to publishing a FALLIDO row with the error text is logged and the error re-raised.
     """
     spark = wh.spark
     run_ts = run_ts or _now()
@@ -222,21 +223,21 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
         if blocking:
             step = specs.TARGET_GLOBAL
             raise PublishBlocked("checks failed, nothing published: " + " | ".join(blocking))
-        wh.publish({n: written[n] for n in CORE_ORDER}, version)
 
         step = specs.TARGET_GLOBAL
         n_fact, n_rej = written["fact_capacity"][1], written["rejects"][1]
         verdict, message = gate_from_checks(check_rows, n_fact, n_rej, n_cap)
         if warnings:
             message += " | bounds: " + "; ".join(warnings)
-        logger.append([
-            logger.row(specs.TARGET_FACT, n_fact, n_fact, 0, build_t, specs.STATUS_OK),
-            logger.row(specs.TARGET_REJECTS, n_rej, n_rej, 0, loads["rejects"][1], specs.STATUS_OK),
-            logger.row(specs.TARGET_GLOBAL, 0, 0, 0, time.monotonic() - started, verdict, message),
-        ])
+        wh.publish({n: written[n] for n in CORE_ORDER}, version)
     except Exception as err:
         logger.log(step, 0, 0, 0, time.monotonic() - started, specs.STATUS_FAILED, f"{type(err).__name__}: {err}")
         raise
+    logger.append([
+        logger.row(specs.TARGET_FACT, n_fact, n_fact, 0, build_t, specs.STATUS_OK),
+        logger.row(specs.TARGET_REJECTS, n_rej, n_rej, 0, loads["rejects"][1], specs.STATUS_OK),
+        logger.row(specs.TARGET_GLOBAL, 0, 0, 0, time.monotonic() - started, verdict, message),
+    ])
     return spark.createDataFrame([(n, int(written[n][1])) for n in CORE_ORDER], "table_name string, row_count bigint")
 
 
@@ -330,7 +331,7 @@ def append_capacity_records(wh: Warehouse, incoming: DataFrame, version: str, ru
     base = staged.agg(F.coalesce(F.max("ingest_ord"), F.lit(0)).alias("m")).first().m
     new = staging_append_dedup(staged, incoming)
     rows = new.select((F.col("record_ord") + F.lit(base + 1)).alias("ingest_ord"), *specs.CAPACITY_COLUMNS,
-                      F.lit(run_ts or _now()).cast("timestamp_ntz").alias("loaded_at"))
+                      zoneless_time(run_ts or _now()).alias("loaded_at"))
     path, _ = wh.append("stg_capacity", rows, version)
     return spark.read.parquet(path).select((F.col("ingest_ord") - F.lit(base + 1)).alias("record_ord"),
                                            *specs.CAPACITY_COLUMNS)

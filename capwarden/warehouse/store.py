@@ -121,8 +121,8 @@ class Warehouse:
         return self.read(cur[name][0])
 
     def append(self, name: str, rows: DataFrame, version: str) -> tuple[str, int]:
-        """Appends rows to a published table: they are written as a new folder, recounted, and one
-        manifest publishes the earlier folders together with the new one."""
+        """Appends rows to a published table: they are written as a new folder, the whole table is
+        recounted, and only then one manifest publishes the earlier folders together with the new one."""
         cur = self.current()
         if name not in cur:
             raise KeyError(f"table {name} is not published in {self.root}")
@@ -132,11 +132,11 @@ class Warehouse:
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         counts = {p: c for p, c in ((pp, self.spark.read.parquet(pp).count()) for pp, _ in entries)}
         rows_out = [(version, name, p, counts[p], at) for p, _ in entries] + [(version, name, path, n, at)]
-        (self.spark.createDataFrame(rows_out, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(self._path("manifests", f"{version}-{name}-append")))
         total = self.read([p for p, _ in entries] + [path]).count()
         if total != n_before + n:
             raise LoadCountError(f"{name}: expected {n_before + n} rows after the append, found {total}")
+        (self.spark.createDataFrame(rows_out, MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(self._path("manifests", f"{version}-{name}-append")))
         return path, n
 
     def work_path(self, version: str, name: str) -> str:

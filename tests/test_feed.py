@@ -110,3 +110,11 @@ def test_empty_dataset_fails(spark):
     pages = _pages(spark, [(reg, 0, 1, 200, '[{"a": "1"}]')])
     with pytest.raises(feed.FeedGapError, match="no records"):
         feed.land_feed_pages(pages)
+
+
+def test_damaged_last_page_fails_with_its_offset(spark):
+    """The last body is cut short for this test; nothing follows it that would show a gap."""
+    whole, cut = '[{"a": "1"}, {"a": "2"}]', '[{"a": "3"}, {"a": "4'
+    pages = _pages(spark, [("d", 0, 1, 200, whole), ("d", 2, 1, 200, cut)])
+    with pytest.raises(Exception, match="page at offset 2 is not a whole JSON array"):
+        feed.land_feed_pages(pages, datasets=("d",)).collect()

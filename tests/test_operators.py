@@ -190,3 +190,36 @@ def test_gate_verdicts(spark):
     assert v["row_balance"] == Q.WARNING and v["summary"] == "EXITOSO"
     orphan = fact.union(spark.createDataFrame([(2,)], "provider_id long"))
     assert verdict(Q.quality_gate(providers, orphan, rejects, staged3.union(staged3)))["summary"] == "CON_ADVERTENCIAS"
+
+
+def test_skew_aware_join_keeps_rows_with_null_keys(spark):
+    from capwarden.operators.joins import skew_aware_join
+    big = spark.range(300).selectExpr("id", "if(id % 3 = 0, null, id % 7) as k")
+    small = spark.range(5).selectExpr("id as key", "id * 10 as v")
+    for hot in ([], [1]):
+        for how in ("left", "inner"):
+            got = skew_aware_join(big, small, "k", "key", how, hot=hot).select("id", "v")
+            want = big.join(small, big["k"] == small["key"], how).select("id", "v")
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_department_share_with_negative_units(spark):
+    from capwarden.plans.reports import department_capacity_share
+    units = spark.createDataFrame([("05", "BEDS", 100), ("08", "BEDS", -99), ("05", "ROOMS", 3), ("08", "ROOMS", 1)],
+                                  "department_code string, service_code string, total_units long")
+    got = {(r.service_code, r.department_code): r.percent for r in department_capacity_share(units).collect()}
+    assert got["BEDS", "05"] is None and got["BEDS", "08"] is None
+    assert (float(got["ROOMS", "05"]), float(got["ROOMS", "08"])) == (75.0, 25.0)
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    import datetime as dt
+
+    from capwarden.functions.cleaning import zoneless_time
+    at, before = dt.datetime(2027, 1, 4, 3, 0, 0, 250), spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Bogota", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(zoneless_time(at).alias("t")).first().t == at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

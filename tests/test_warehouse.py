@@ -185,3 +185,13 @@ def test_catalog_shows_all_folders_of_an_appended_table(spark, root):
     assert spark.table("view_capacity_by_municipality").count() > 0
     codes = spark.createDataFrame([("5001",), ("123456",), (None,)], "c string").select(C.padded_code(F.col("c"))).collect()
     assert [r[0] for r in codes] == ["05001", "123456", None]
+
+
+def test_append_that_fails_its_recount_stays_unpublished(spark, scratch):
+    from capwarden.warehouse.store import LoadCountError, Warehouse
+    wh = Warehouse(spark, scratch)
+    path, n = wh.write_version("lines", spark.range(3), "v1")
+    wh.publish({"lines": (path, n + 1)}, "v1")
+    with pytest.raises(LoadCountError):
+        wh.append("lines", spark.range(2), "v2")
+    assert wh.table("lines").count() == 3
