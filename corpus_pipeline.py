@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -19,8 +20,15 @@ REJECTED_FROM = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below 0.5; the scores are learnt from the labels under ``sf_dir``."""
+    """Documents that score below 0.5; the scores are learnt from the labels under ``sf_dir``.
+
+    All documents stay, with a warning, if the labels tell no text from another:
+    those that are missing or all alike give every text the same score.
+    """
     machine = learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not machine.terms:
+        warnings.warn(f"no toxic texts dropped: the labels under {sf_dir} do not tell them from others")
+        return docs
     return docs.filter(toxicity(F.col("text"), machine) < REJECTED_FROM)
 
 
