@@ -19,13 +19,24 @@ from capwarden.llm.tables import documents
 
 
 class Rule(NamedTuple):
-    """``head`` introduces the secret and ``body`` is the secret, of ``least`` bytes; shorter matches are dropped."""
+    """``head`` introduces the secret and ``body`` is the secret, of ``least`` bytes; shorter matches are dropped.
+
+    What follows and matches ``rest`` belongs to the secret too.
+    """
 
     kind: str
     head: bytes
     body: bytes
     least: int
+    rest: bytes = b""
+
 
+# All up to the END line, whatever the key is wrapped in: quotes, escaped line breaks, the marks of a diff.
+CLOSED_KEY = rb"(?:-{0,4}[^-])*-{5,}END[A-Z0-9\x20]*-*"
+# Without an END line: header fields, then long lines, then the last line, which may be short.
+BREAK = rb"""(?:[\x00-\x20"',>#*|-]|\+[\x00-\x20]|\\+[nr])+"""
+OPEN_KEY = (rb"(?:" + BREAK + rb"[A-Za-z-]+:[^\n\\]*)*(?:" + BREAK + rb"[A-Za-z0-9+/=]{16,})+"
+            rb"(?:" + BREAK + rb"[A-Za-z0-9+/=]+)?")
 
 RULES = (
     Rule("assign", rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""",
@@ -36,7 +47,8 @@ RULES = (
     Rule("slack", b"", rb"xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("google", b"", rb"AIza[A-Za-z0-9_-]+", 39),
     Rule("web_token", b"", rb"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", b"", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", 27),
+    Rule("private_key", b"", rb"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----", 27,
+         CLOSED_KEY + b"|" + OPEN_KEY),
 )
 BASE = ("assign", "access", "hex")
 
@@ -56,7 +68,7 @@ class Scanner:
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
         self.starts = compiled([r.head + r.body for r in rules], backwards=True, anywhere=True)
-        self.parts = [(compiled([r.head]), compiled([r.body])) for r in rules]
+        self.parts = [(compiled([r.head]), compiled([r.body]), compiled([r.rest])) for r in rules]
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """``(start, end, rule)`` in code points, by start, then by rule."""
@@ -70,10 +82,11 @@ class Scanner:
         for start, rules in reversed(marks):
             for r in rules:
                 if start >= past[r]:
-                    head, body = self.parts[r]
+                    head, body, rest = self.parts[r]
                     secret = _longest(head, data, start)
                     past[r] = _longest(body, data, secret)
                     if past[r] - secret >= self.rules[r].least:
+                        past[r] = max(past[r], _longest(rest, data, past[r]))
                         found.append((start, past[r], r))
         if len(data) == len(text) or not found:
             return found
