@@ -60,7 +60,65 @@ def telling_terms(hashes: np.ndarray, labels: np.ndarray, share: float, rows: in
     return terms[known[np.argsort(-errors[known], kind="stable")[:most]]]
 
 
-def fit(labelled: DataFrame, most_terms: int = 512, factors: int = 4, rounds: int = 300, rate: float = 0.1,
+def _evidence(hits: np.ndarray, seen: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """How unlikely ``hits`` of ``seen`` are at ``share``: minus the logarithm of a bound on the chance of so many."""
+    missed = seen - hits
+    with np.errstate(divide="ignore", invalid="ignore"):
+        found = (np.where(hits > 0, hits * np.log(hits / (seen * share)), 0)
+                 + np.where(missed > 0, missed * np.log(missed / (seen * (1 - share))), 0))
+    return np.where(hits > seen * share, found, 0)
+
+
+def telling_pairs(hashes: np.ndarray, row: np.ndarray, y: np.ndarray, share: float, most: int,
+                  cells: int = 1 << 22) -> np.ndarray:
+    """The terms of the ``most`` pairs at most that tell more together than either term, or both added up.
+
+    A pair tells if its texts have label 1 more often, or less often, than
+    all texts, those of each term, and what the two terms' effects add up to.
+    The evidence must outweigh the number of pairs that are tried.  A term
+    in too few texts of a label to reach it with any other is not tried;
+    pairs are counted in blocks of ``cells``.
+    """
+    terms, at = np.unique(hashes, return_inverse=True)
+    seen, hits = np.bincount(at), np.bincount(at, y[row])
+    reach = np.maximum(hits * -np.log(share), (seen - hits) * -np.log(1 - share))
+    able, least = np.arange(len(terms)), 3.0
+    while len(able) > 1 and (reach[able] < (least := 3 + 2 * np.log(len(able)))).any():
+        able = able[reach[able] >= least]
+    if len(able) < 2:
+        return terms[:0]
+    number = np.full(len(terms), -1)
+    number[able] = np.arange(len(able))
+    kept = number[at] >= 0
+    at, row = number[at[kept]], row[kept]
+    order = np.lexsort((at, row))
+    texts = np.split(at[order], np.cumsum(np.bincount(row, minlength=len(y)))[:-1])
+    rate = (hits[able] + share) / (seen[able] + 1)
+    pull = np.log(rate / (1 - rate)) - np.log(share / (1 - share))
+    size, found = max(1, cells // len(able)), []
+    for first in range(0, len(able), size):
+        last = min(first + size, len(able))
+        counts = np.zeros((2, last - first, len(able) - first), np.int32)
+        for text, label in zip(texts, y.astype(int)):
+            a, b = np.searchsorted(text, (first, last))
+            if a < b:
+                counts[label][np.ix_(text[a:b] - first, text[a:] - first)] += 1
+        for label, own in ((1, share), (0, 1 - share)):
+            i, j = np.nonzero(counts[label] * -np.log(own) >= least)
+            i, j = i[i < j], j[i < j]
+            n, k = counts[:, i, j].sum(axis=0), counts[label, i, j]
+            i, j, sign = i + first, j + first, 2 * label - 1
+            mine = rate if label else 1 - rate
+            both = 1 / (1 + np.exp(-sign * (np.log(share / (1 - share)) + pull[i] + pull[j])))
+            weight = _evidence(k, n, np.maximum(np.maximum(mine[i], mine[j]), np.maximum(both, own)))
+            tells = weight >= least
+            found.append(np.stack([weight[tells], i[tells], j[tells]]))
+    weight, i, j = np.concatenate(found, axis=1)
+    best = np.argsort(-weight, kind="stable")[:most]
+    return terms[able[np.unique(np.concatenate([i[best], j[best]]).astype(int))]]
+
+
+def fit(labelled: DataFrame, most_terms: int = 2048, most_pairs: int = 512, factors: int = 4, rounds: int = 300, rate: float = 0.1,
         decay: float = 1e-5, seed: int = 7) -> Machine:
     """A machine learnt from ``(text, label)`` rows with labels 0 and 1, which are brought to one place.
 
@@ -76,7 +134,8 @@ def fit(labelled: DataFrame, most_terms: int = 512, factors: int = 4, rounds: in
         return Machine(bias, {}, np.zeros(0), np.zeros((0, factors)))
     row = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy())
     hashes = lists.flatten().to_numpy()
-    chosen = np.sort(telling_terms(hashes, y[row], share, len(y), most_terms))
+    chosen = np.union1d(telling_terms(hashes, y[row], share, len(y), most_terms),
+                        telling_pairs(hashes, row, y, share, most_pairs))
     found = np.isin(hashes, chosen)
     x = np.zeros((len(y), len(chosen)), np.float32)
     x[row[found], np.searchsorted(chosen, hashes[found])] = 1
