@@ -23,6 +23,8 @@ CUTOFF_PREFIX = "Fecha corte REPS: "
 LABEL_OUTDATED = "Información Desactualizada"
 LABEL_NEEDS_UPDATE = "Requiere Actualización"
 LABEL_CURRENT = "Información Vigente"
+OUTDATED_DAYS = 365
+STALE_DAYS = 180
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -166,7 +168,7 @@ def age_days(d, as_of) -> Column:
     return F.datediff(F.lit(as_of).cast("date") if not isinstance(as_of, Column) else as_of, _col(d))
 
 
-def freshness_bucket(age, outdated_after: int = 365, stale_after: int = 180) -> Column:
+def freshness_bucket(age, outdated_after: int = OUTDATED_DAYS, stale_after: int = STALE_DAYS) -> Column:
     """Freshness label from an age in days; null and negative ages count as current."""
     a = _col(age)
     return (F.when(a > outdated_after, F.lit(LABEL_OUTDATED))

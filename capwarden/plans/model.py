@@ -84,15 +84,17 @@ def clean_capacity(capacity: DataFrame, extra=()) -> DataFrame:
         C.lenient_date("fecha_corte").alias("cutoff_date"))
 
 
-def resolve_providers(cleaned: DataFrame, providers: DataFrame, skew_split: bool = True) -> DataFrame:
+def resolve_providers(cleaned: DataFrame, providers: DataFrame, skew_split: bool = True, attributes=()) -> DataFrame:
     """Left join from tax id to provider id; null and unknown tax ids keep a null id.
 
+    ``attributes`` are columns of the provider that come along, so that reports need no second join.
+
     The provider side has one row per tax id.  Tax ids holding a large share
     of the lines (a hospital network) and null tax ids are spread over many tasks
     by a salt; adaptive execution may still turn the join into a broadcast when
     the provider side is small.
     """
-    lookup = providers.select(F.col("tax_id").alias("_tax_id"), "provider_id")
+    lookup = providers.select(F.col("tax_id").alias("_tax_id"), "provider_id", *attributes)
     if skew_split and not cleaned.isStreaming:
         joined = skew_aware_join(cleaned, lookup, "nit_ips", "_tax_id", "left")
     else:
@@ -199,6 +201,11 @@ class CapacityModel:
         return self.resolved.filter(F.col("provider_id").isNotNull()).select(
             "ingest_ord", "provider_id", "service_code", "service_name", "quantity", "cutoff_date", *self.extra)
 
+    def matched_with(self, *attributes: str) -> DataFrame:
+        """Fact rows without their surrogate key, with attributes of their provider from the same join."""
+        found = resolve_providers(self.cleaned, self.dim_provider, attributes=attributes)
+        return found.filter(F.col("provider_id").isNotNull())
+
     @cached_property
     def fact_capacity(self) -> DataFrame:
         return build_fact(self.resolved_stored, self.bucket_size)

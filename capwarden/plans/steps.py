@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from capwarden.functions import cleaning as C
+from capwarden.operators.joins import broadcast_if_small
 from capwarden.plans.model import DEFAULT_AS_OF, CapacityModel, reject_payload_column
 from capwarden.sources.tables import read_capacity, read_registry
 
@@ -65,13 +66,10 @@ def resolved_lines(resolved: DataFrame) -> DataFrame:
                            F.col("provider_id").isNotNull().alias("valid"))
 
 
-def fact_geography(fact: DataFrame, providers: DataFrame, municipalities: DataFrame,
-                   departments: DataFrame) -> DataFrame:
-    """Each fact row through the snowflake: provider, first-site municipality and department."""
-    from capwarden.plans.views import provider_geography
-
-    geo = provider_geography(providers, municipalities, departments)
-    return fact.join(geo, "provider_id").select(
+def fact_geography(fact: DataFrame, municipalities: DataFrame, departments: DataFrame) -> DataFrame:
+    """Each fact row, with the municipality code of its provider, through the snowflake: municipality and department."""
+    places = broadcast_if_small(municipalities.join(departments, "department_code"))
+    return fact.join(places, "municipality_code").select(
         "ingest_ord", "provider_id", "municipality_code", "municipality_name", "department_code", "department_name",
         "service_code", "service_name", "quantity")
 
@@ -130,7 +128,7 @@ def run_cleaned_capacity(spark: SparkSession, root: str) -> DataFrame:
 
 def run_fact_geography(spark: SparkSession, root: str) -> DataFrame:
     m = CapacityModel.from_root(spark, root)
-    return fact_geography(m.matched, m.dim_provider, m.dim_municipality, m.dim_department)
+    return fact_geography(m.matched_with("municipality_code"), m.dim_municipality, m.dim_department)
 
 
 def run_orphan_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -155,7 +155,8 @@ REJECTS = TableSpec(
      Column("reason", "string", 255),
      Column("source_table", "string", 100),
      Column("payload", "string"),
-     Column("rejected_at", "timestamp_ntz")),
+     Column("rejected_at", "timestamp_ntz"),
+     Column("ingest_ord", "bigint", None, True, "Landing position of the record, to find it in the staged capacity table")),
     key="reject_id",
     comment="Quarantined capacity lines that match no provider, with their reasons",
 )

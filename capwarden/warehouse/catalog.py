@@ -22,25 +22,14 @@ def with_comments(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def reporting_views(spark: SparkSession, core: str, staging: str, as_of: dt.date) -> dict[str, DataFrame]:
-    """The four reporting views over the catalog's tables."""
-    fact, providers, municipalities, departments = (
-        spark.table(f"{core}.{t}") for t in ("fact_capacity", "dim_provider", "dim_municipality", "dim_department"))
-    return {
-        "view_provider_profile": views.view_provider_profile(fact, providers),
-        "view_freshness_status": views.view_freshness_status(fact, providers, as_of),
-        "view_capacity_by_municipality": views.view_capacity_by_municipality(fact, providers, municipalities, departments),
-        "view_reject_summary": views.view_reject_summary(spark.table(f"{staging}.rejects")),
-    }
-
-
 def register_catalog(spark: SparkSession, wh, core: str = "core", staging: str = "staging",
                      as_of: dt.date | None = None) -> DataFrame:
     """Creates the two layers as catalog databases inside the warehouse folder and points them at the
-    published versions, with their comments; the reporting views become views of the session.
+    published versions, with their comments; the reporting views are kept in the core layer, for all sessions.
 
     A table published in several folders, as after an append, is a view over all of them.
-    ``as_of`` is the day for which the freshness labels hold, today by default.
+    ``as_of`` is the day for which the freshness labels hold: by default that
+    of the published run, or the day of each query if the run names none.
     Returns the registered tables and views.
     """
     layer_db = {"core": core, "staging": staging}
@@ -62,9 +51,13 @@ def register_catalog(spark: SparkSession, wh, core: str = "core", staging: str =
             parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
             spark.sql(f"CREATE VIEW {db}.{name} AS {parts}")
         listed.append((db, name, "TABLE", spec.comment if spec else None))
-    for name, view in reporting_views(spark, core, staging, as_of or dt.date.today()).items():
-        view.createOrReplaceTempView(name)
-        listed.append((None, name, "VIEW", None))
+    day = as_of or wh.as_of()
+    tables = {"fact": f"{core}.fact_capacity", "providers": f"{core}.dim_provider", "municipalities": f"{core}.dim_municipality",
+              "departments": f"{core}.dim_department", "rejects": f"{staging}.rejects",
+              "as_of": f"DATE'{day}'" if day else "current_date()"}
+    for name, statement in views.VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {core}.{name} AS {statement.format(**tables)}")
+        listed.append((core, name, "VIEW", None))
     return spark.createDataFrame(listed, "database string, name string, kind string, comment string")
 
 

@@ -176,6 +176,8 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
                  run_ts: dt.datetime | None = None, strict_bounds: bool = False) -> DataFrame:
     """Stages both extracts, builds, checks and publishes the five core tables, and logs every step.
 
+    ``as_of`` is the day for which the tables hold; it is published with them,
+    and the catalog's freshness labels count from it.
     Independent writes (the two staging tables, the three dimensions, the fact
     and the rejects) are submitted together so their Spark jobs overlap.
     Returns ``(table_name, row_count)`` of the published tables.  On any
@@ -211,7 +213,7 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
             "fact_capacity": _timed(lambda: wh.write_version(
                 "fact_capacity", with_comments(build_fact(resolved), "fact_capacity"), version)),
             "rejects": _timed(lambda: wh.write_version(
-                "rejects", with_comments(build_rejects(resolved, run_ts), "rejects"), version)),
+                "rejects", with_comments(build_rejects(resolved, run_ts, keep_order=True), "rejects"), version)),
         })
         for n, (out, _) in loads.items():
             written[n] = out
@@ -229,7 +231,8 @@ def full_refresh(wh: Warehouse, registry_raw: DataFrame, capacity_raw: DataFrame
         verdict, message = gate_from_checks(check_rows, n_fact, n_rej, n_cap)
         if warnings:
             message += " | bounds: " + "; ".join(warnings)
-        wh.publish({n: written[n] for n in CORE_ORDER}, version)
+        wh.publish({n: written[n] for n in CORE_ORDER}, version, as_of=as_of)
+        wh.drop_work(version)
     except Exception as err:
         logger.log(step, 0, 0, 0, time.monotonic() - started, specs.STATUS_FAILED, f"{type(err).__name__}: {err}")
         raise

@@ -12,7 +12,8 @@ A version is invisible until a manifest names it, and one manifest names
 every table published together, so readers never see part of a run.  A run
 that stops before its manifest leaves only unreferenced version folders.
 Nothing is ever overwritten in place; a failed write leaves the previous
-version readable.
+version readable, and earlier versions can be read by their time until
+``clean_up`` removes them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from capwarden import specs
+from capwarden.functions.cleaning import zoneless_time
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
@@ -30,6 +32,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("as_of", T.DateType()),
 ])
 
 
@@ -46,16 +49,22 @@ def shared_root(spark: SparkSession, name: str = "capwarden") -> str:
 
 
 def new_version(now: dt.datetime | None = None) -> str:
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = now or _now()
     return f"v{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 class Warehouse:
-    """Tables of one warehouse root: write versions, publish them together, read the current ones."""
+    """Tables of one warehouse root: write versions, publish them together, read the current or an earlier one."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Folders written through this object; it never removes any other.
+        self.made: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":
@@ -65,11 +74,14 @@ class Warehouse:
     def _path(self, *parts) -> str:
         return "/".join([self.root, *parts])
 
+    def _at(self, path: str):
+        """A path and its own Hadoop file system."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def exists(self, path: str) -> bool:
-        """Whether a path exists, asked of the path's own Hadoop file system."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        p, files = self._at(path)
+        return files.exists(p)
 
     # -- versions and publishing -------------------------------------------------
     def write_version(self, name: str, df: DataFrame, version: str) -> tuple[str, int]:
@@ -78,6 +90,7 @@ class Warehouse:
 
         path = self._path("tables", name, version)
         seen = Observation(f"write_{name}_{version}")
+        self._make(path)
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         written = seen.get["rows"]
         stored = self.spark.read.parquet(path).count()
@@ -85,59 +98,94 @@ class Warehouse:
             raise LoadCountError(f"{name}: wrote {written} rows but {stored} are stored")
         return path, stored
 
-    def publish(self, entries: dict, version: str, published_at: dt.datetime | None = None) -> None:
-        """Makes every ``name -> (path, rows)`` visible at once by writing one manifest."""
-        at = published_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, name, path, int(n), at) for name, (path, n) in entries.items()]
-        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(self._path("manifests", version)))
+    def _make(self, path: str) -> None:
+        """Notes that this object writes a folder, unless it is there already and so not its own."""
+        if not self.exists(path):
+            self.made.add(path)
+
+    def publish(self, entries: dict, version: str, published_at: dt.datetime | None = None,
+                as_of: dt.date | None = None) -> None:
+        """Makes every table in ``entries`` visible at once by writing one manifest.
+
+        An entry is ``name -> (path, rows)``, or a list of such pairs for a
+        table in several folders.  ``as_of`` is the day for which the tables
+        hold, if they were built for a given one.
+        """
+        at = published_at or _now()
+        parts = [(name, part) for name, found in entries.items() for part in (found if isinstance(found, list) else [found])]
+        rows = [(version, name, path, int(n), at, as_of) for name, (path, n) in parts]
+        target = self._path("manifests", version)
+        self._make(target)
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(target)
 
     def manifests(self) -> DataFrame:
         if not self.exists(self._path("manifests")):
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).json(self._path("manifests", "*"))
 
+    def _published(self, at: dt.datetime | None = None) -> dict[str, list]:
+        """The manifest rows of each table's latest version, or of that in force at a given time."""
+        m = self.manifests()
+        m = m if at is None else m.filter(F.col("published_at") <= zoneless_time(at))
+        latest = m.groupBy("table_name").agg(F.max("version").alias("version"))
+        found: dict[str, list] = {}
+        for r in m.join(latest, ["table_name", "version"]).orderBy("path").collect():
+            found.setdefault(r.table_name, []).append(r)
+        return found
+
     def current(self) -> dict:
         """``name -> (path, rows)`` of the latest published version of every table.
 
         A table built by appends is published as several folders; its path is
         then a list of them.
         """
-        m = self.manifests()
-        latest = m.groupBy("table_name").agg(F.max("version").alias("version"))
-        out = {}
-        for r in m.join(latest, ["table_name", "version"]).collect():
-            paths, rows = out.get(r.table_name, ([], 0))
-            out[r.table_name] = (paths + [r.path], rows + r.row_count)
-        return {n: (p[0] if len(p) == 1 else sorted(p), rows) for n, (p, rows) in out.items()}
+        return {name: (rows[0].path if len(rows) == 1 else [r.path for r in rows], sum(r.row_count for r in rows))
+                for name, rows in self._published().items()}
+
+    def parts(self, name: str) -> list[tuple[str, int]]:
+        """``(path, rows)`` of each folder of a published table."""
+        rows = self._published().get(name)
+        if rows is None:
+            raise KeyError(f"table {name} is not published in {self.root}")
+        return [(r.path, r.row_count) for r in rows]
+
+    def as_of(self) -> dt.date | None:
+        """The day for which the latest version that names one was built."""
+        last = self.manifests().filter("as_of IS NOT NULL").orderBy(F.desc("version")).limit(1).collect()
+        return last[0].as_of if last else None
 
     def read(self, path) -> DataFrame:
         return self.spark.read.parquet(*path) if isinstance(path, list) else self.spark.read.parquet(path)
 
-    def table(self, name: str) -> DataFrame:
-        cur = self.current()
-        if name not in cur:
-            raise KeyError(f"table {name} is not published in {self.root}")
-        return self.read(cur[name][0])
+    def table(self, name: str, at: dt.datetime | None = None) -> DataFrame:
+        """A published table as it is now, or as it was at a given time."""
+        rows = self._published(at).get(name)
+        if rows is None:
+            raise KeyError(f"table {name} is not published in {self.root}" + (f" at {at}" if at else ""))
+        return self.read([r.path for r in rows])
+
+    def versions(self, name: str) -> list[tuple[str, dt.datetime]]:
+        """``(version, published_at)`` of each readable version of a table, oldest first."""
+        rows = self.manifests().filter(F.col("table_name") == name).select("version", "published_at").distinct()
+        return sorted(map(tuple, rows.collect()))
+
+    def appended(self, name: str, rows: DataFrame, version: str) -> list[tuple[str, int]]:
+        """Writes rows beside a published table's folders and returns all of them, for ``publish``.
+
+        The whole table is recounted, so rows that went missing stop the append.
+        """
+        before = self.parts(name)
+        after = [*before, self.write_version(name, rows, version)]
+        total, expected = self.read([path for path, _ in after]).count(), sum(n for _, n in after)
+        if total != expected:
+            raise LoadCountError(f"{name}: expected {expected} rows after the append, found {total}")
+        return after
 
     def append(self, name: str, rows: DataFrame, version: str) -> tuple[str, int]:
-        """Appends rows to a published table: they are written as a new folder, the whole table is
-        recounted, and only then one manifest publishes the earlier folders together with the new one."""
-        cur = self.current()
-        if name not in cur:
-            raise KeyError(f"table {name} is not published in {self.root}")
-        before, n_before = cur[name]
-        path, n = self.write_version(name, rows, version)
-        entries = [(p, None) for p in (before if isinstance(before, list) else [before])]
-        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        counts = {p: c for p, c in ((pp, self.spark.read.parquet(pp).count()) for pp, _ in entries)}
-        rows_out = [(version, name, p, counts[p], at) for p, _ in entries] + [(version, name, path, n, at)]
-        total = self.read([p for p, _ in entries] + [path]).count()
-        if total != n_before + n:
-            raise LoadCountError(f"{name}: expected {n_before + n} rows after the append, found {total}")
-        (self.spark.createDataFrame(rows_out, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(self._path("manifests", f"{version}-{name}-append")))
-        return path, n
+        """Appends rows to a published table as a new folder and publishes it; returns that folder and its rows."""
+        after = self.appended(name, rows, version)
+        self.publish({name: after}, f"{version}-{name}-append")
+        return after[-1]
 
     def work_path(self, version: str, name: str) -> str:
         return self._path("work", version, name)
@@ -145,9 +193,65 @@ class Warehouse:
     def checkpoint(self, df: DataFrame, version: str, name: str) -> DataFrame:
         """Writes an intermediate into the warehouse and reads it back, cutting its lineage."""
         path = self.work_path(version, name)
+        self._make(path)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- clean-up ----------------------------------------------------------------
+    def remove(self, path: str) -> bool:
+        """Removes a folder if this object wrote it; any other stays."""
+        if path not in self.made:
+            return False
+        p, files = self._at(path)
+        files.delete(p, True)
+        self.made.discard(path)
+        return True
+
+    def drop_work(self, version: str) -> None:
+        """Removes the intermediates of a run that is over."""
+        for path in [p for p in self.made if p.startswith(self._path("work", version) + "/")]:
+            self.remove(path)
+
+    def clean_up(self, keep: int) -> tuple[list[str], list[str]]:
+        """Removes all but the newest ``keep`` versions of each table, and what unfinished runs left behind.
+
+        A manifest stays as long as it names one of these versions, and a
+        folder as long as a manifest names it, so every version that is still
+        listed can be read.  Manifests go first: a clean-up that stops halfway
+        leaves folders that nobody reads.  Only folders written through this
+        object are removed, so other runs, finished or not, lose nothing.
+        Returns the removed folders, and those of other runs that no manifest
+        names, for whoever looks after the storage.
+        """
+        if keep < 1:
+            raise ValueError("at least the current version has to stay")
+        rows = self.manifests().select("table_name", "version", "path").collect()
+        by_table: dict[str, set[str]] = {}
+        for r in rows:
+            by_table.setdefault(r.table_name, set()).add(r.version)
+        kept = {(name, v) for name, versions in by_table.items() for v in sorted(versions)[-keep:]}
+        listed = {r.version for r in rows if (r.table_name, r.version) in kept}
+        removed = []
+        for version in sorted({r.version for r in rows} - listed):
+            if self.remove(self._path("manifests", version)):
+                removed.append(self._path("manifests", version))
+            else:
+                listed.add(version)
+        used = {r.path for r in rows if r.version in listed}
+        idle = [p for p in self._folders() if p not in used]
+        removed += [p for p in idle if self.remove(p)]
+        return removed, [p for p in idle if self.exists(p)]
+
+    def _folders(self) -> list[str]:
+        """The folders of all table versions and intermediates."""
+        found = []
+        for kind in ("tables", "work"):
+            p, files = self._at(self._path(kind, "*", "*"))
+            for status in files.globStatus(p) or []:
+                at = status.getPath()
+                found.append(self._path(kind, at.getParent().getName(), at.getName()))
+        return sorted(found)
+
     # -- run log -----------------------------------------------------------------
     @property
     def run_log_path(self) -> str:

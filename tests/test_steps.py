@@ -23,7 +23,7 @@ def test_row_level_steps_cover_every_row(spark, root):
 
 def test_snowflake_rows_and_orphans(spark, root):
     m = model.CapacityModel.from_root(spark, root)
-    geo = steps.fact_geography(m.matched, m.dim_provider, m.dim_municipality, m.dim_department)
+    geo = steps.fact_geography(m.matched_with("municipality_code"), m.dim_municipality, m.dim_department)
     with_muni = m.matched.join(m.dim_provider.filter("municipality_code IS NOT NULL")
                                .join(m.dim_municipality, "municipality_code").select("provider_id"), "provider_id")
     assert geo.count() == with_muni.count()

@@ -182,7 +182,7 @@ def test_catalog_shows_all_folders_of_an_appended_table(spark, root):
     wh.current = lambda: current | {"rejects": (paths * 2, rows)}
     catalog.register_catalog(spark, wh, "twice_core", "twice_staging")
     assert spark.table("twice_staging.rejects").count() == 2 * spark.read.parquet(*paths).count()
-    assert spark.table("view_capacity_by_municipality").count() > 0
+    assert spark.table("twice_core.view_capacity_by_municipality").count() > 0
     codes = spark.createDataFrame([("5001",), ("123456",), (None,)], "c string").select(C.padded_code(F.col("c"))).collect()
     assert [r[0] for r in codes] == ["05001", "123456", None]
 
