@@ -64,14 +64,14 @@ _DATE = """coalesce(
       CASE WHEN regexp_full_match(d, '[A-Za-z]{3} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{2}[AaPp][Mm]')
            THEN CAST(try_strptime(d, '%b %d %Y %I:%M%p') AS DATE) END)"""
 
-_CAPACITY_TEXT = """
+CAPACITY_TEXT = """
 cap_text AS (
   SELECT *, regexp_replace(num_cantidad_capacidad_instalada, '^\\s+|\\s+$', '', 'g') AS u,
          trim(regexp_replace(replace(fecha_corte, 'Fecha corte REPS: ', ''), '\\s+', ' ', 'g')) AS d
   FROM capacity_reports
 )"""
 
-_CLEANED = f"""
+CLEANED = f"""
 cleaned AS (
   SELECT ingest_ord, loaded_at, nit_ips, departamento, c_digo_sede, nom_grupo_capacidad AS service_code,
          nom_descripcion_capacidad AS service_name, {_UNITS} AS quantity, {_DATE} AS cutoff_date
@@ -106,8 +106,8 @@ geo AS (
   JOIN dim_department d ON m.department_code = d.department_code
 )"""
 
-MODEL_CTES = ",".join([_REGISTRY_FIRST, _DIM_PROVIDER, _DIM_DEPARTMENT, _DIM_MUNICIPALITY, _CAPACITY_TEXT,
-                       _CLEANED, _RESOLVED, _FACT, _REJECT_ROWS, _GEO])
+MODEL_CTES = ",".join([_REGISTRY_FIRST, _DIM_PROVIDER, _DIM_DEPARTMENT, _DIM_MUNICIPALITY, CAPACITY_TEXT,
+                       CLEANED, _RESOLVED, _FACT, _REJECT_ROWS, _GEO])
 
 
 def with_model(select: str) -> str:
@@ -403,7 +403,7 @@ SELECT s.site_municipality, f.service_code, CAST(sum(f.quantity) AS BIGINT) AS u
 FROM fact_capacity f LEFT JOIN sites s ON f.c_digo_sede = s.c_digo_sede GROUP BY ALL""").replace("\n\n,", "\n,")
 
 
-_PAGE_RECORDS = """
+PAGE_RECORDS = """
 chosen AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY dataset_id, page_offset ORDER BY attempt, fetch_id) AS rn_page
@@ -417,16 +417,16 @@ recs AS (
 )"""
 
 
-def _extract(columns) -> str:
+def extract(columns) -> str:
     return ", ".join(f"rec->>'{c}' AS {c}" for c in columns)
 
 
-_NEXT = f"""{_PAGE_RECORDS},
+_NEXT = f"""{PAGE_RECORDS},
 next_registry AS (
-  SELECT record_ord, {_extract(specs.REGISTRY_COLUMNS)} FROM recs WHERE dataset_id = '{specs.REGISTRY_DATASET}'
+  SELECT record_ord, {extract(specs.REGISTRY_COLUMNS)} FROM recs WHERE dataset_id = '{specs.REGISTRY_DATASET}'
 ),
 next_capacity AS (
-  SELECT record_ord, {_extract(specs.CAPACITY_COLUMNS)} FROM recs WHERE dataset_id = '{specs.CAPACITY_DATASET}'
+  SELECT record_ord, {extract(specs.CAPACITY_COLUMNS)} FROM recs WHERE dataset_id = '{specs.CAPACITY_DATASET}'
 ),
 next_provider AS (
   SELECT record_ord, codigoprestador AS provider_code, numeroidentificacion AS tax_id,
