@@ -13,7 +13,7 @@ from capwarden import specs
 _STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 
 
-def _norm(x: str) -> str:
+def normalized(x: str) -> str:
     return _STRIP.format(x=f"upper({x})")
 
 
@@ -28,16 +28,16 @@ _DIM_PROVIDER = f"""
 dim_provider AS (
   SELECT CAST(row_number() OVER (ORDER BY ingest_ord) AS BIGINT) AS provider_id,
          codigoprestador AS provider_code, numeroidentificacion AS tax_id,
-         {_norm("coalesce(nombreprestador, 'NO REPORTA')")} AS provider_name,
-         {_norm("coalesce(claseprestador, 'NO REPORTA')")} AS provider_class,
-         {_norm("coalesce(naturalezajuridica, 'NO REPORTA')")} AS legal_nature,
+         {normalized("coalesce(nombreprestador, 'NO REPORTA')")} AS provider_name,
+         {normalized("coalesce(claseprestador, 'NO REPORTA')")} AS provider_class,
+         {normalized("coalesce(naturalezajuridica, 'NO REPORTA')")} AS legal_nature,
          municipiosede AS municipality_code
   FROM reg_first
 )"""
 
 _DIM_DEPARTMENT = f"""
 dim_department AS (
-  SELECT department_code, {_norm("departamentodededesc")} AS department_name FROM (
+  SELECT department_code, {normalized("departamentodededesc")} AS department_name FROM (
     SELECT substr(lpad(municipiosede, 5, '0'), 1, 2) AS department_code, departamentodededesc,
            row_number() OVER (PARTITION BY substr(lpad(municipiosede, 5, '0'), 1, 2) ORDER BY ingest_ord) AS rn
     FROM provider_sites WHERE municipiosede IS NOT NULL) WHERE rn = 1
@@ -45,7 +45,7 @@ dim_department AS (
 
 _DIM_MUNICIPALITY = f"""
 dim_municipality AS (
-  SELECT municipiosede AS municipality_code, {_norm("municipiosededesc")} AS municipality_name,
+  SELECT municipiosede AS municipality_code, {normalized("municipiosededesc")} AS municipality_name,
          substr(lpad(municipiosede, 5, '0'), 1, 2) AS department_code FROM (
     SELECT municipiosede, municipiosededesc,
            row_number() OVER (PARTITION BY municipiosede ORDER BY ingest_ord) AS rn
@@ -247,7 +247,7 @@ SELECT 'summary', CASE WHEN bool_or(status = 'FAILED') THEN 'CON_ADVERTENCIAS' E
 
 
 def _n(x: str) -> str:
-    return _norm(x)
+    return normalized(x)
 
 
 _AS_OF = "DATE '2027-01-01'"
@@ -430,9 +430,9 @@ next_capacity AS (
 ),
 next_provider AS (
   SELECT record_ord, codigoprestador AS provider_code, numeroidentificacion AS tax_id,
-         {_norm("coalesce(nombreprestador, 'NO REPORTA')")} AS provider_name,
-         {_norm("coalesce(claseprestador, 'NO REPORTA')")} AS provider_class,
-         {_norm("coalesce(naturalezajuridica, 'NO REPORTA')")} AS legal_nature,
+         {normalized("coalesce(nombreprestador, 'NO REPORTA')")} AS provider_name,
+         {normalized("coalesce(claseprestador, 'NO REPORTA')")} AS provider_class,
+         {normalized("coalesce(naturalezajuridica, 'NO REPORTA')")} AS legal_nature,
          municipiosede AS municipality_code
   FROM (SELECT *, row_number() OVER (PARTITION BY numeroidentificacion ORDER BY record_ord) AS rn_first
         FROM next_registry) WHERE rn_first = 1

@@ -140,9 +140,10 @@ def source_count(pages: DataFrame) -> DataFrame:
 
 
 def source_sample(pages: DataFrame, dataset_id: str = specs.REGISTRY_DATASET, limit: int = 1000) -> DataFrame:
-    """The ``limit`` records of a dataset with the lowest record_ord, parsing only the first pages.
+    """The ``limit`` records of a dataset with the lowest record_ord, taken from the first pages.
 
-    Every page at offset o holds records from o upwards, so pages at or beyond
+    The columns are those of all landed records, as ``land_feed_pages`` has
+    them.  Every page at offset o holds records from o upwards, so pages at or beyond
     ``limit`` are needed only when the first pages are short; then all pages
     of the dataset are read."""
     mine = pages.filter(F.col("dataset_id") == dataset_id)
@@ -154,10 +155,7 @@ def source_sample(pages: DataFrame, dataset_id: str = specs.REGISTRY_DATASET, li
     top = records.orderBy("record_ord").limit(limit)
     if not top.limit(1).count():
         raise FeedGapError(f"dataset {dataset_id} yields no records")
-    keys = list(dict.fromkeys([c for cols in DECLARED.values() for c in cols]))
-    extra = sorted({r.k for r in top.select(F.explode(F.map_keys("m")).alias("k")).distinct().collect()}
-                   .difference(keys))
-    return flatten(top, keys + extra)
+    return flatten(top, key_union(page_records(pages)))
 
 
 def feed_schema_drift(pages: DataFrame, declared=None) -> DataFrame:

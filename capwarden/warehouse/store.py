@@ -192,10 +192,14 @@ class Warehouse:
 
     def checkpoint(self, df: DataFrame, version: str, name: str) -> DataFrame:
         """Writes an intermediate into the warehouse and reads it back, cutting its lineage."""
+        self.write_work(df, version, name)
+        return self.spark.read.parquet(self.work_path(version, name))
+
+    def write_work(self, df: DataFrame, version: str, name: str, by: list[str] | None = None) -> None:
+        """Writes an intermediate, with one subfolder for each value of the columns ``by``."""
         path = self.work_path(version, name)
         self._make(path)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.mode("errorifexists").partitionBy(*(by or [])).parquet(path)
 
     # -- clean-up ----------------------------------------------------------------
     def remove(self, path: str) -> bool:

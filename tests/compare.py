@@ -6,7 +6,8 @@ import math
 
 import duckdb
 
-TABLES = ("provider_sites", "capacity_reports", "feed_pages", "run_history")
+TABLES = ("provider_sites", "capacity_reports", "feed_pages", "run_history", "capacity_extracts",
+          "municipality_population")
 
 
 def duck(root, sql, tables=TABLES):
