@@ -98,10 +98,11 @@ def mixed(docs: DataFrame, weights=WEIGHTS, rounds: int = MOST_ROUNDS, seed: int
 
 def _picked(placed: DataFrame, sized: DataFrame, weights, rounds: int) -> DataFrame:
     quota = quotas(sized, source_targets(sized, weights, rounds), rounds)
-    by_source = quota.select(F.col("source").alias("_source"), "source_size", "target", "whole", "last")
-    copies = F.when(F.col("last").isNull(), 0).otherwise(F.col("whole") + (F.col("_place") <= F.col("last")).cast("int"))
+    by_source = quota.select(F.col("source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"),
+                             F.col("last").alias("_last"))
+    copies = F.when(F.col("_last").isNull(), 0).otherwise(F.col("_whole") + (F.col("_place") <= F.col("_last")).cast("int"))
     return (placed.join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", copies).drop("_source", "_place", "whole", "last"))
+            .withColumn("copies", copies).drop("_source", "_place", "_whole", "_last"))
 
 
 def mixture(docs: DataFrame, weights=WEIGHTS, rounds: int = MOST_ROUNDS, seed: int = 0) -> DataFrame:

@@ -85,11 +85,16 @@ def search_block(codes: Codes, queries: np.ndarray, query_ids: np.ndarray, rows:
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def usable(vectors: DataFrame, column: str) -> DataFrame:
-    """Rows whose vector has the usual length, only finite components, and not only zeros."""
-    whole = F.forall(column, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(column, lambda x: x != 0)
+def usual_length(vectors: DataFrame, column: str) -> int:
+    """The number of components that most vectors have; 0 if there are none."""
     lengths = vectors.groupBy(F.size(column).alias("n")).count().filter("n > 0").orderBy(F.desc("count"), "n").first()
-    return vectors.filter(whole & (F.size(column) == (lengths.n if lengths else 0)))
+    return lengths.n if lengths else 0
+
+
+def usable(vectors: DataFrame, column: str, length: int) -> DataFrame:
+    """Rows whose vector has the given length, only finite components, and not only zeros."""
+    whole = F.forall(column, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(column, lambda x: x != 0)
+    return vectors.filter(whole & (F.size(column) == length))
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, sample_rows: int = 10_000) -> DataFrame:
@@ -97,11 +102,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, sample_rows: in
 
     Both tables have ``vec_id`` and ``embedding``; a row is no neighbour of a
     query of its own id.  Null, zero and broken vectors, and those of another
-    length than most, take no part.  The code is learnt from ``sample_rows`` rows at
+    length than most rows have, take no part.  The code is learnt from ``sample_rows`` rows at
     most, chosen by a hash of the id; all rows are indexed.
     """
-    rows = usable(vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")), "v")
-    asked = usable(queries.select("vec_id", F.col("embedding").cast("array<double>").alias("v")), "v")
+    given, queried = (t.select("vec_id", F.col("embedding").cast("array<double>").alias("v")) for t in (vectors, queries))
+    length = usual_length(given, "v")
+    rows, asked = usable(given, "v", length), usable(queried, "v", length)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("v").toArrow()["v"].combine_chunks()
     schema = "query_id long, vec_id long, score double"
     if not len(sample):

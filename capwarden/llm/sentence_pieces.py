@@ -63,7 +63,7 @@ class Encoder:
         self.automaton.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in whole), p[0]) for p in whole}
         self.together = Memo(self._go_together)
-        self.known = Memo(self._stretch, limit=600_000)
+        self.known = Memo(self._stretch, limit=600_000, longest=32)
 
     def merge(self, text: str) -> list[str]:
         """The pieces that merging neighbours gives, best score first and leftmost among equals."""

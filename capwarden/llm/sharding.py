@@ -109,11 +109,11 @@ def moved(shard: Column, place: Column, plan: list[tuple[int, int, int]]) -> Col
 def resharded(docs: DataFrame, shard: Column, shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``old_shard``, ``size`` (UTF-8 bytes plus 1) and the new ``shard``, of nearly equal bytes.
 
-    ``shard`` gives the present shard, from 0 on.  Null texts count as no bytes.
+    ``shard`` gives the present shard, from 0 on; null counts as 0.  Null texts count as no bytes.
     Rows with the same id and text move together.  Columns of these names are replaced.
     """
     kept = docs.drop("old_shard", "shard", "size", "_place")
-    placed = (kept.withColumns({"old_shard": shard.cast("long"), "size": F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long")})
+    placed = (kept.withColumns({"old_shard": F.coalesce(shard.cast("long"), F.lit(0)), "size": F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(1).cast("long")})
               .withColumn("_place", _place(F.col("size"))))
     narrow = placed.select("size", F.col("old_shard").alias("shard"), F.col("_place").alias("place")).checkpoint()
     now = F.col("old_shard")

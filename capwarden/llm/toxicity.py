@@ -8,6 +8,7 @@ are harmless alone can tell together: an insult and the group it is aimed at.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -51,13 +52,12 @@ def hashed_terms(text: Column) -> Column:
     return hashes(text)
 
 
-def telling_terms(hashes: np.ndarray, labels: np.ndarray, share: float, rows: int, most: int) -> np.ndarray:
-    """The ``most`` terms at most whose share of texts with label 1 is furthest from ``share``, in standard errors."""
+def telling_terms(hashes: np.ndarray, labels: np.ndarray, share: float, rows: int) -> np.ndarray:
+    """The terms whose share of texts with label 1 is five standard errors or more from ``share``."""
     terms, at = np.unique(hashes, return_inverse=True)
     seen, hits = np.bincount(at), np.bincount(at, labels)
     errors = np.abs(hits - share * seen) / np.sqrt(seen * share * (1 - share) * (1 - seen / (rows + 1)))
-    known = np.flatnonzero((seen >= 5) & (errors >= 5))
-    return terms[known[np.argsort(-errors[known], kind="stable")[:most]]]
+    return terms[(seen >= 5) & (errors >= 5)]
 
 
 def _evidence(hits: np.ndarray, seen: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -69,15 +69,15 @@ def _evidence(hits: np.ndarray, seen: np.ndarray, share: np.ndarray) -> np.ndarr
     return np.where(hits > seen * share, found, 0)
 
 
-def telling_pairs(hashes: np.ndarray, row: np.ndarray, y: np.ndarray, share: float, most: int,
+def telling_pairs(spark: SparkSession, hashes: np.ndarray, row: np.ndarray, y: np.ndarray, share: float,
                   cells: int = 1 << 22) -> np.ndarray:
-    """The terms of the ``most`` pairs at most that tell more together than either term, or both added up.
+    """The terms of all pairs that tell more together than either term, or both added up.
 
     A pair tells if its texts have label 1 more often, or less often, than
     all texts, those of each term, and what the two terms' effects add up to.
     The evidence must outweigh the number of pairs that are tried.  A term
-    in too few texts of a label to reach it with any other is not tried;
-    pairs are counted in blocks of ``cells``.
+    in too few texts of a label to reach it with any other is not tried.
+    Each task counts the pairs of a block of terms, ``cells`` at a time.
     """
     terms, at = np.unique(hashes, return_inverse=True)
     seen, hits = np.bincount(at), np.bincount(at, y[row])
@@ -87,43 +87,55 @@ def telling_pairs(hashes: np.ndarray, row: np.ndarray, y: np.ndarray, share: flo
         able = able[reach[able] >= least]
     if len(able) < 2:
         return terms[:0]
-    number = np.full(len(terms), -1)
+    number = np.full(len(terms), -1, np.int32)
     number[able] = np.arange(len(able))
     kept = number[at] >= 0
     at, row = number[at[kept]], row[kept]
-    order = np.lexsort((at, row))
-    texts = np.split(at[order], np.cumsum(np.bincount(row, minlength=len(y)))[:-1])
+    at, ends = at[np.lexsort((at, row))], np.cumsum(np.bincount(row, minlength=len(y)))
     rate = (hits[able] + share) / (seen[able] + 1)
+    size = max(1, cells // len(able))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.split(at, ends[:-1])
+        for batch in batches:
+            for block in batch.column(0).to_pylist():
+                found = _pairs_from(block * size, min(block * size + size, len(rate)), texts, y, rate, share, least)
+                yield pa.RecordBatch.from_arrays([pa.array(found)], ["term"])
+
+    blocks = -(-len(able) // size)
+    found = spark.range(0, blocks, 1, min(blocks, 64)).mapInArrow(search, "term long").distinct().toArrow()
+    return terms[able[np.sort(found["term"].to_numpy())]]
+
+
+def _pairs_from(first: int, last: int, texts: list[np.ndarray], y: np.ndarray, rate: np.ndarray, share: float,
+                least: float) -> np.ndarray:
+    """The terms of the telling pairs whose smaller term is from ``first`` up to ``last``."""
+    counts = np.zeros((2, last - first, len(rate) - first), np.int32)
+    for text, label in zip(texts, y.astype(int)):
+        a, b = np.searchsorted(text, (first, last))
+        if a < b:
+            counts[label][np.ix_(text[a:b] - first, text[a:] - first)] += 1
     pull = np.log(rate / (1 - rate)) - np.log(share / (1 - share))
-    size, found = max(1, cells // len(able)), []
-    for first in range(0, len(able), size):
-        last = min(first + size, len(able))
-        counts = np.zeros((2, last - first, len(able) - first), np.int32)
-        for text, label in zip(texts, y.astype(int)):
-            a, b = np.searchsorted(text, (first, last))
-            if a < b:
-                counts[label][np.ix_(text[a:b] - first, text[a:] - first)] += 1
-        for label, own in ((1, share), (0, 1 - share)):
-            i, j = np.nonzero(counts[label] * -np.log(own) >= least)
-            i, j = i[i < j], j[i < j]
-            n, k = counts[:, i, j].sum(axis=0), counts[label, i, j]
-            i, j, sign = i + first, j + first, 2 * label - 1
-            mine = rate if label else 1 - rate
-            both = 1 / (1 + np.exp(-sign * (np.log(share / (1 - share)) + pull[i] + pull[j])))
-            weight = _evidence(k, n, np.maximum(np.maximum(mine[i], mine[j]), np.maximum(both, own)))
-            tells = weight >= least
-            found.append(np.stack([weight[tells], i[tells], j[tells]]))
-    weight, i, j = np.concatenate(found, axis=1)
-    best = np.argsort(-weight, kind="stable")[:most]
-    return terms[able[np.unique(np.concatenate([i[best], j[best]]).astype(int))]]
-
-
-def fit(labelled: DataFrame, most_terms: int = 2048, most_pairs: int = 512, factors: int = 4, rounds: int = 300, rate: float = 0.1,
-        decay: float = 1e-5, seed: int = 7) -> Machine:
+    found = []
+    for label, own in ((1, share), (0, 1 - share)):
+        i, j = np.nonzero(counts[label] * -np.log(own) >= least)
+        i, j = i[i < j], j[i < j]
+        n, k = counts[:, i, j].sum(axis=0), counts[label, i, j]
+        i, j, sign = i + first, j + first, 2 * label - 1
+        mine = rate if label else 1 - rate
+        both = 1 / (1 + np.exp(-sign * (np.log(share / (1 - share)) + pull[i] + pull[j])))
+        tells = _evidence(k, n, np.maximum(np.maximum(mine[i], mine[j]), np.maximum(both, own))) >= least
+        found += [i[tells], j[tells]]
+    return np.unique(np.concatenate(found))
+
+
+def fit(labelled: DataFrame, factors: int = 4, rounds: int = 300, rate: float = 0.1, decay: float = 1e-5,
+        seed: int = 7) -> Machine:
     """A machine learnt from ``(text, label)`` rows with labels 0 and 1, which are brought to one place.
 
-    Pass a bounded sample.  Rows with a null label are left out; labels that are
-    all alike, or none at all, give a machine that returns their share for every text.
+    Pass a bounded sample.  Every term that tells, alone or in a pair, is
+    learnt.  Rows with a null label are left out; labels that are all alike, or
+    none at all, give a machine that returns their share for every text.
     """
     sample = labelled.filter("label is not null").select("label", hashed_terms(F.col("text")).alias("terms")).toArrow()
     y = sample["label"].to_numpy().astype(np.float64)
@@ -132,24 +144,26 @@ def fit(labelled: DataFrame, most_terms: int = 2048, most_pairs: int = 512, fact
     lists = sample["terms"].combine_chunks()
     if len(set(y)) < 2:
         return Machine(bias, {}, np.zeros(0), np.zeros((0, factors)))
-    row = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy())
+    row = np.repeat(np.arange(len(y), dtype=np.int32), lists.value_lengths().to_numpy())
     hashes = lists.flatten().to_numpy()
-    chosen = np.union1d(telling_terms(hashes, y[row], share, len(y), most_terms),
-                        telling_pairs(hashes, row, y, share, most_pairs))
+    chosen = np.union1d(telling_terms(hashes, y[row], share, len(y)),
+                        telling_pairs(labelled.sparkSession, hashes, row, y, share))
     found = np.isin(hashes, chosen)
-    x = np.zeros((len(y), len(chosen)), np.float32)
-    x[row[found], np.searchsorted(chosen, hashes[found])] = 1
+    row, term = row[found], np.searchsorted(chosen, hashes[found])
+    of_rows = lambda x: np.bincount(row, x[term], len(y))
+    of_terms = lambda x: np.bincount(term, x[row], len(chosen))
 
     start = np.random.default_rng(seed).normal(0, 0.05, (len(chosen), factors))
     values = [np.array(bias), np.zeros(len(chosen)), start]
     means, squares = [0 * v for v in values], [0 * v for v in values]
     for step in range(1, rounds + 1):
         b, w, v = values
-        pulled = x @ v.astype(np.float32)
-        margin = b + x @ w.astype(np.float32) + (np.sum(pulled ** 2, axis=1) - x @ np.sum(v ** 2, axis=1).astype(np.float32)) / 2
-        miss = ((1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y) / len(y)).astype(np.float32)
-        single = x.T @ miss
-        slopes = [miss.sum(), single + decay * w, x.T @ (miss[:, None] * pulled) - single[:, None] * v + decay * v]
+        pulled = np.stack([of_rows(f) for f in v.T], axis=1)
+        margin = b + of_rows(w - np.sum(v ** 2, axis=1) / 2) + np.sum(pulled ** 2, axis=1) / 2
+        miss = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y) / len(y)
+        single = of_terms(miss)
+        crossed = np.stack([of_terms(miss * p) for p in pulled.T], axis=1)
+        slopes = [miss.sum(), single + decay * w, crossed - single[:, None] * v + decay * v]
         for i, slope in enumerate(slopes):
             means[i] = 0.9 * means[i] + 0.1 * slope
             squares[i] = 0.999 * squares[i] + 0.001 * slope ** 2
