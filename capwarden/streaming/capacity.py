@@ -204,8 +204,8 @@ def _providers(spark, root):
     return build_dim_provider(read_registry(spark, root))
 
 
-def run_capacity_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Streams the capacity extract under ``root`` through classification into two sinks."""
+def _streamed(spark: SparkSession, root: str) -> DataFrame:
+    """The capacity extract under ``root``, streamed through classification into two sinks and read back."""
     from capwarden.warehouse.store import shared_root
     import uuid
 
@@ -213,7 +213,12 @@ def run_capacity_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     q = start_ingest(stream_table(spark, root, "capacity_reports", specs.CAPACITY_SCHEMA), _providers(spark, root),
                      f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
-    return read_ingested(spark, f"{base}/out").drop("loaded_at")
+    return read_ingested(spark, f"{base}/out")
+
+
+def run_capacity_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the capacity extract under ``root`` through classification into two sinks."""
+    return _streamed(spark, root).drop("loaded_at")
 
 
 def run_capacity_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -227,16 +232,14 @@ def run_capacity_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out").drop("batch")
 
 
-def _ingested(spark, root):
-    return ingest_batch(read_capacity(spark, root), _providers(spark, root))
-
-
 def run_capacity_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals_by_day(_ingested(spark, root))
+    """Daily landing volume of the capacity extract under ``root``, read as a stream."""
+    return arrivals_by_day(_streamed(spark, root))
 
 
 def run_reject_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return reject_rate_by_hour(_ingested(spark, root))
+    """Hourly reject rate of the capacity extract under ``root``, read as a stream."""
+    return reject_rate_by_hour(_streamed(spark, root))
 
 
 def run_late_capacity_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +247,15 @@ def run_late_capacity_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_capacity_by_cutoff_month_stream(spark: SparkSession, root: str) -> DataFrame:
-    return units_by_cutoff_month(_ingested(spark, root), late_reports(read_capacity(spark, root)))
+    """Streams the capacity extract under ``root`` into monthly windows; months still open come last."""
+    from capwarden.warehouse.store import shared_root
+    import uuid
+
+    base = f"{shared_root(spark)}/stream-months-{uuid.uuid4().hex}"
+    q = start_monthly_units(stream_table(spark, root, "capacity_reports", specs.CAPACITY_SCHEMA), _providers(spark, root),
+                            f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    return monthly_units_result(spark, f"{base}/out")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -253,68 +264,61 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def start_monthly_units(stream: DataFrame, providers: DataFrame, out: str, checkpoint: str,
-                        late_days: int = LATE_DAYS, available_now: bool = True):
-    """Monthly fact units by capacity group from a stream of arrivals in landing-time order.
+def start_monthly_units(stream: DataFrame, providers: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Starts the query that gathers classified records for the monthly windows, in whatever order files arrive.
 
-    Each micro-batch carries the running maximum cutoff date of everything
-    landed before it; a record is late when its cutoff date lies more than
-    ``late_days`` behind the maximum of all records landed strictly earlier
-    (inside the batch, by a running maximum over landing times).  On-time fact
-    records are aggregated per (month, group) into a small partial table, and a
-    month window is emitted once the watermark has passed its end, after which
-    no on-time record can reach it.  Every output is written under its batch id
-    with overwrite, so a replayed batch replaces its own output.
+    Whether a record is late depends on what landed before it, which may still
+    be under way.  So each micro-batch only stores its records, once each and
+    under its batch id; ``close_months`` emits the windows.
     """
-    spark = stream.sparkSession
-    classified = classify(drop_landing_repeats(stream), providers).drop("event_ts")
+    classified = classify(stream, providers).select("ingest_ord", "loaded_at", "kind", "service_code", "quantity", "cutoff_date")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev = None
-        if _exists(spark, f"{out}/state"):
-            prev = (spark.read.parquet(f"{out}/state").filter(F.col("batch") < batch_id)
-                    .agg(F.max("max_cutoff").alias("m")).first().m)
-        per_time = batch.groupBy("loaded_at").agg(F.max("cutoff_date").alias("_mx"))
-        marks = earlier_max(per_time, "_mx").select(
-            "loaded_at", F.greatest("earlier_max", F.lit(prev).cast("date")).alias("_seen"))
-        rows = batch.join(marks, "loaded_at")
-        late = F.col("cutoff_date") < F.date_sub("_seen", late_days)
-        on_time = rows.filter((F.col("kind") == "fact") & F.col("cutoff_date").isNotNull()
-                              & ~F.coalesce(late, F.lit(False)))
-        (on_time.groupBy(F.trunc("cutoff_date", "month").alias("month_start"), "service_code")
-         .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("long")).alias("units"))
-         .write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}"))
-        top = batch.agg(F.max("cutoff_date").alias("m")).first().m
-        now = max([d for d in (prev, top) if d is not None], default=None)
-        spark.createDataFrame([(now,)], "max_cutoff date").write.mode("overwrite").parquet(
-            f"{out}/state/batch={batch_id}")
-        if now is None:
-            return
-        windows = (spark.read.parquet(f"{out}/partials").groupBy("month_start", "service_code")
-                   .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units")))
-        closed = windows.filter(F.add_months("month_start", 1) <= F.date_sub(F.lit(now).cast("date"), late_days))
-        if _exists(spark, f"{out}/emitted"):
-            done = spark.read.parquet(f"{out}/emitted").filter(F.col("batch") < batch_id).drop("batch")
-            closed = closed.join(done.select("month_start", "service_code"), ["month_start", "service_code"],
-                                 "left_anti")
-        closed.write.mode("overwrite").parquet(f"{out}/emitted/batch={batch_id}")
+        unseen(batch, batch_id, [f"{out}/lines"]).write.mode("overwrite").parquet(f"{out}/lines/batch={batch_id}")
 
     writer = classified.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def monthly_windows(lines: DataFrame, late_days: int = LATE_DAYS) -> tuple[DataFrame, Column]:
+    """Monthly fact units by capacity group without late records, and whether the watermark has passed a month's end.
+
+    A record is late if its cutoff date lies more than ``late_days`` behind the
+    latest one of all that landed strictly earlier.
+    """
+    marks = earlier_max(lines.groupBy("loaded_at").agg(F.max("cutoff_date").alias("_mx")), "_mx")
+    on_time = lines.filter((F.col("kind") == "fact") & F.col("cutoff_date").isNotNull()).join(marks, "loaded_at").filter(
+        F.col("earlier_max").isNull() | (F.col("cutoff_date") >= F.date_sub("earlier_max", late_days)))
+    windows = on_time.groupBy(F.trunc("cutoff_date", "month").alias("month_start"), "service_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("quantity").cast("long")).alias("units"))
+    latest = lines.agg(F.max("cutoff_date")).first()[0]
+    return windows, F.add_months("month_start", 1) <= F.date_sub(F.lit(latest).cast("date"), late_days)
+
+
+def close_months(spark: SparkSession, out: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """Emits each month that the watermark has passed since the last call; returns all months emitted so far.
+
+    Call it when the files up to now have been read, as after a run over what
+    is available.  A month is emitted once: records that arrive after it are
+    left out of it, and stay in the stored lines.
+    """
+    windows, passed = monthly_windows(spark.read.parquet(f"{out}/lines"), late_days)
+    closed = windows.filter(passed)
+    if _exists(spark, f"{out}/emitted"):
+        done = spark.read.parquet(f"{out}/emitted").select("month_start").distinct()
+        closed = closed.join(done, "month_start", "left_anti")
+    closed.write.mode("append").parquet(f"{out}/emitted")
+    return spark.read.parquet(f"{out}/emitted")
+
+
 def monthly_units_result(spark: SparkSession, out: str, flush: bool = True) -> DataFrame:
-    """Emitted month windows; with ``flush`` the windows still open at the end of the stream too."""
-    emitted = spark.read.parquet(f"{out}/emitted").drop("batch")
+    """Emitted month windows; with ``flush`` also the months that are still open."""
+    emitted = close_months(spark, out)
     if not flush:
         return emitted
-    windows = (spark.read.parquet(f"{out}/partials").groupBy("month_start", "service_code")
-               .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units")))
-    still_open = windows.join(emitted.select("month_start", "service_code"), ["month_start", "service_code"],
-                              "left_anti")
-    return emitted.unionByName(still_open).select("month_start", "service_code", F.col("lines").cast("long"),
-                                                  F.col("units").cast("long"))
+    windows, _ = monthly_windows(spark.read.parquet(f"{out}/lines"))
+    return emitted.unionByName(windows.join(emitted.select("month_start").distinct(), "month_start", "left_anti"))
 
 
 def streaming_reject_rate_by_hour(classified_stream: DataFrame, threshold: float = 0.05) -> DataFrame:

@@ -166,3 +166,18 @@ def test_records_that_arrive_in_reverse_order_all_stay(spark, data_root, scratch
     S.start_dedup(S.arrivals(spark, f"{scratch}/in", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
     kept = [r.ingest_ord for r in spark.read.parquet(f"{scratch}/out").select("ingest_ord").collect()]
     assert len(kept) == len(set(kept)) == records.select("ingest_ord").distinct().count()
+
+
+def test_months_are_emitted_once_when_the_newest_files_come_first(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    records, providers = read_capacity(spark, root), build_dim_provider(read_registry(spark, root))
+    halves = sorted(r.h for r in records.select((F.month("loaded_at") > 6).alias("h")).distinct().collect())
+    for late in reversed(halves):
+        records.filter((F.month("loaded_at") > 6) == F.lit(late)).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    S.start_monthly_units(S.arrivals(spark, f"{scratch}/in", max_files_per_trigger=1), providers, f"{scratch}/out",
+                          f"{scratch}/cp").awaitTermination()
+    want = S.units_by_cutoff_month(S.ingest_batch(records, providers), S.late_reports(records))
+    rows = lambda df: sorted(map(tuple, df.select("month_start", "service_code", "lines", "units").collect()), key=str)
+    assert rows(S.monthly_units_result(spark, f"{scratch}/out")) == rows(want)
+    emitted = rows(S.close_months(spark, f"{scratch}/out"))
+    assert emitted == rows(S.close_months(spark, f"{scratch}/out")) and set(emitted) <= set(rows(want)) and emitted
