@@ -14,15 +14,17 @@ pages it needs (a quick look at the first records).  The number of partitions
 is capped by ``maxPartitions`` because parallel requests no longer wait for
 one another.
 
-Transports: ``http`` (the default; JSON arrays over HTTP GET with
-``$limit``/``$offset``/``$order``) and ``file`` (pages stored as
-``<url>/<dataset>/<offset>.json``, for offline runs and tests).
+Pages are JSON arrays over HTTP GET with ``$limit``, ``$offset`` and
+``$order``.  For another interface, override ``count`` and ``page`` of the
+reader in a subclass.
 """
 
 from __future__ import annotations
 
 import json
 import time
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -45,65 +47,20 @@ class OffsetRange(InputPartition):
         self.end = end
 
 
-def _http_page(url: str, dataset: str, offset: int, limit: int, token: str | None):
-    from urllib.parse import urlencode
-    from urllib.request import Request, urlopen
-
-    query = urlencode({"$limit": limit, "$offset": offset, "$order": ":id"})
-    req = Request(f"{url.rstrip('/')}/{dataset}.json?{query}")
+def _get(url: str, dataset: str, query: dict, token: str | None) -> list:
+    req = Request(f"{url.rstrip('/')}/{dataset}.json?{urlencode(query)}")
     if token:
         req.add_header("X-App-Token", token)
     with urlopen(req, timeout=60) as resp:
         return json.loads(resp.read().decode("utf-8"))
 
 
-def _file_page(url: str, dataset: str, offset: int, limit: int, attempt: int):
-    import os
-
-    base = f"{url.rstrip('/')}/{dataset}"
-    fail = f"{base}/{offset}.fail"
-    if os.path.exists(fail):
-        with open(fail) as fh:
-            if attempt <= int(fh.read().strip() or 0):
-                raise OSError(f"transient failure at offset {offset}, attempt {attempt}")
-    path = f"{base}/{offset}.json"
-    if not os.path.exists(path):
-        return []
-    with open(path, encoding="utf-8") as fh:
-        return json.load(fh)[:limit]
-
-
-def _file_count(url: str, dataset: str) -> int:
-    import os
-
-    base = f"{url.rstrip('/')}/{dataset}"
-    total = 0
-    for name in os.listdir(base):
-        if name.endswith(".json"):
-            with open(f"{base}/{name}", encoding="utf-8") as fh:
-                total += len(json.load(fh))
-    return total
-
-
-def _http_count(url: str, dataset: str, token: str | None) -> int:
-    from urllib.parse import urlencode
-    from urllib.request import Request, urlopen
-
-    req = Request(f"{url.rstrip('/')}/{dataset}.json?{urlencode({'$select': 'count(*)'})}")
-    if token:
-        req.add_header("X-App-Token", token)
-    with urlopen(req, timeout=60) as resp:
-        rows = json.loads(resp.read().decode("utf-8"))
-    return int(next(iter(rows[0].values())))
-
-
 class PagedApiReader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict):
         options = {k.lower(): v for k, v in options.items()}
         self.schema = schema
         self.url = options["url"]
         self.dataset = options["dataset"]
-        self.transport = options.get("transport", "http")
         self.page_size = int(options.get("pagesize", 5000))
         self.max_retries = int(options.get("maxretries", 3))
         self.backoff = float(options.get("retrywaitseconds", 1.0))
@@ -112,15 +69,16 @@ class PagedApiReader(DataSourceReader):
         self.limit = int(options["limit"]) if options.get("limit") else None
         self.total = int(options["total"]) if options.get("total") else None
 
-    def _count(self) -> int:
-        if self.total is not None:
-            return self.total
-        if self.transport == "file":
-            return _file_count(self.url, self.dataset)
-        return _http_count(self.url, self.dataset, self.token)
+    def count(self) -> int:
+        """How many records the dataset has, as its source counts them."""
+        return int(next(iter(_get(self.url, self.dataset, {"$select": "count(*)"}, self.token)[0].values())))
+
+    def page(self, offset: int, limit: int, attempt: int) -> list[dict]:
+        """Up to ``limit`` records from ``offset`` on; an error makes the reader try again."""
+        return _get(self.url, self.dataset, {"$limit": limit, "$offset": offset, "$order": ":id"}, self.token)
 
     def partitions(self):
-        total = self._count()
+        total = self.count() if self.total is None else self.total
         if self.limit is not None:
             total = min(total, self.limit)
         if total <= 0:
@@ -139,9 +97,7 @@ class PagedApiReader(DataSourceReader):
         last = None
         for attempt in range(1, self.max_retries + 1):
             try:
-                if self.transport == "file":
-                    return _file_page(self.url, self.dataset, offset, limit, attempt)
-                return _http_page(self.url, self.dataset, offset, limit, self.token)
+                return self.page(offset, limit, attempt)
             except Exception as err:
                 last = err
                 if attempt < self.max_retries:
@@ -164,7 +120,7 @@ class PagedApiReader(DataSourceReader):
 
 
 class PagedApiSource(DataSource):
-    """``format("paged_api")``: options url, dataset, transport, pageSize, maxRetries, retryWaitSeconds,
+    """``format("paged_api")``: options url, dataset, pageSize, maxRetries, retryWaitSeconds,
     maxPartitions, token, total, limit and columns (comma-separated; the dataset's declared columns
     by default)."""
 

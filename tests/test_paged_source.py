@@ -1,5 +1,6 @@
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,28 @@ from capwarden.sources import paged
 from capwarden.sources.feed import land_feed_pages
 
 
+class StoredPagesReader(paged.PagedApiReader):
+    """Stands in for the API: pages are files, and a ``.fail`` file says how many requests of a page fail first."""
+
+    def count(self):
+        return sum(len(json.loads(p.read_text())) for p in (Path(self.url) / self.dataset).glob("*.json"))
+
+    def page(self, offset, limit, attempt):
+        fail, page = (Path(self.url) / self.dataset / f"{offset}.{kind}" for kind in ("fail", "json"))
+        if fail.exists() and attempt <= int(fail.read_text()):
+            raise OSError(f"made-up failure at offset {offset}, attempt {attempt}")
+        return json.loads(page.read_text())[:limit] if page.exists() else []
+
+
+class StoredPages(paged.PagedApiSource):
+    @classmethod
+    def name(cls):
+        return "stored_pages"
+
+    def reader(self, schema):
+        return StoredPagesReader(schema, dict(self.options))
+
+
 @pytest.fixture(scope="module")
 def pages_dir(spark, data_root, tmp_path_factory):
     """Stores the landed records of the sf0.01 feed as page files of 500 records each."""
@@ -25,8 +48,8 @@ def pages_dir(spark, data_root, tmp_path_factory):
 
 
 def _read(spark, url, dataset, **opts):
-    paged.register(spark)
-    r = spark.read.format("paged_api").option("url", url).option("dataset", dataset).option("transport", "file")
+    spark.dataSource.register(StoredPages)
+    r = spark.read.format("stored_pages").option("url", url).option("dataset", dataset)
     r = r.option("pageSize", 500).option("retryWaitSeconds", 0)
     for k, v in opts.items():
         r = r.option(k, v)
