@@ -20,6 +20,20 @@ def profile_shape(tables: dict) -> DataFrame:
         for name, df in tables.items()])
 
 
+def count_rows(tables: dict) -> DataFrame:
+    """Rows of each named table, and those that meet each of its named conditions, in one pass per table.
+
+    ``tables`` maps a name to ``(df, {counted: condition})``.  A condition that
+    is null for a row does not count it.
+    """
+    frames = []
+    for name, (df, conditions) in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("all rows"), *[F.count_if(c).alias(n) for n, c in conditions.items()])
+        frames.append(counts.unpivot([], counts.columns, "counted", "row_count")
+                      .select(F.lit(name).alias("table_name"), "counted", "row_count"))
+    return union_all(frames)
+
+
 def profile_nulls(tables: dict) -> DataFrame:
     """Null count of every column, zero counts included; '' is not null.
 

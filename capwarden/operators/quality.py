@@ -42,18 +42,31 @@ def check_primary_key(tables) -> DataFrame:
     return out.withColumn("status", _status((F.col("null_keys") > 0) | (F.col("repeated_keys") > 0)))
 
 
+def rows_without_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
+    """One row with ``name``, the number of child rows whose key has no parent row, null keys included.
+
+    Child rows are counted per key before the join, so only keys are shuffled
+    and a key that holds a third of all rows is one row per task.
+    """
+    counts = child.groupBy(F.col(key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
+    missing = counts.join(parent.select(F.col(parent_key).alias("_pk")), F.col("_ck") == F.col("_pk"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias(name))
+
+
 def check_foreign_keys(edges) -> DataFrame:
     """Child rows whose non-null key has no parent; ``edges`` holds ``(name, child, key, parent, parent_key)``."""
-    frames = []
-    for name, child, key, parent, parent_key in edges:
-        keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
-        missing = (child.select(F.col(key).alias("_ck")).filter(F.col("_ck").isNotNull())
-                   .join(keys, F.col("_ck") == F.col("_pk"), "left_anti"))
-        frames.append(missing.agg(F.count(F.lit(1)).cast("long").alias("missing"))
-                      .select(F.lit(name).alias("edge"), "missing"))
+    frames = [rows_without_parent(child.filter(F.col(key).isNotNull()), key, parent, parent_key, "missing")
+              .select(F.lit(name).alias("edge"), "missing") for name, child, key, parent, parent_key in edges]
     return _union(frames).withColumn("status", _status(F.col("missing") > 0))
 
 
+def check_orphans(fact: DataFrame, providers: DataFrame) -> DataFrame:
+    """``(check_name, status, observed, expected)``: FAILED if any fact row's provider has no row of its own."""
+    return rows_without_parent(fact, "provider_id", providers, "provider_id", "observed").select(
+        F.lit("orphans").alias("check_name"), _status(F.col("observed") > 0).alias("status"), "observed",
+        F.lit(0).cast("long").alias("expected"))
+
+
 def check_lengths(table_name: str, df: DataFrame, limits: dict) -> DataFrame:
     """Values longer than their declared length, all columns of one table in one pass."""
     counts = df.agg(*[F.count_if(F.length(F.col(c)) > n).cast("long").alias(c) for c, n in limits.items()])
@@ -98,10 +111,6 @@ def gate_message(gate: DataFrame) -> DataFrame:
 
 def quality_gate(providers: DataFrame, fact: DataFrame, rejects: DataFrame, staged: DataFrame) -> DataFrame:
     """Orphan facts, null provider names and staged-versus-loaded balance, with the verdict."""
-    orphans = (fact.select("provider_id")
-               .join(providers.select("provider_id"), "provider_id", "left_anti")
-               .agg(F.count(F.lit(1)).cast("long").alias("observed"))
-               .select(F.lit("orphans").alias("check_name"), "observed", F.lit(0).cast("long").alias("expected")))
     null_names = (providers.agg(F.count_if(F.col("provider_name").isNull()).cast("long").alias("observed"))
                   .select(F.lit("null_provider_name").alias("check_name"), "observed",
                           F.lit(0).cast("long").alias("expected")))
@@ -111,7 +120,7 @@ def quality_gate(providers: DataFrame, fact: DataFrame, rejects: DataFrame, stag
     balance = (balance.agg(F.sum("n").cast("long").alias("observed"), F.sum("m").cast("long").alias("expected"))
                .select(F.lit("row_balance").alias("check_name"), "observed", "expected"))
     checks = _union([
-        orphans.withColumn("status", _status(F.col("observed") > 0)),
+        check_orphans(fact, providers),
         null_names.withColumn("status", _status(F.col("observed") > 0)),
         balance.withColumn("status", F.when(F.col("observed") != F.col("expected"), F.lit(WARNING))
                            .otherwise(F.lit(PASSED))),

@@ -31,6 +31,18 @@ def run_profile_shape(spark: SparkSession, root: str) -> DataFrame:
     return P.profile_shape(_raw(spark, root, RAW_TABLES))
 
 
+def run_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of both raw extracts, and how many lack the tax id, place, units or date that a load needs."""
+    missing = lambda c: F.coalesce(F.trim(F.col(c)), F.lit("")) == ""
+    return P.count_rows({
+        "provider_sites": (read_table(spark, root, "provider_sites"), {
+            "without tax id": missing("numeroidentificacion"), "without municipality": missing("municipiosede")}),
+        "capacity_reports": (read_table(spark, root, "capacity_reports"), {
+            "without tax id": missing("nit_ips"), "without units": missing(UNITS_COLUMN),
+            "without cutoff date": missing("fecha_corte")}),
+    })
+
+
 def run_profile_nulls(spark: SparkSession, root: str) -> DataFrame:
     """Null count of every column of the two raw extracts."""
     return P.profile_nulls(_raw(spark, root, RAW_EXTRACTS))
@@ -100,6 +112,12 @@ def run_check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return foreign_key_check(CapacityModel.from_root(spark, root))
 
 
+def run_check_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every line of the fact has its provider, as one check row."""
+    m = CapacityModel.from_root(spark, root)
+    return Q.check_orphans(m.matched, m.dim_provider)
+
+
 def run_check_column_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Declared text lengths and the 32-bit unit range."""
     return bounds_check(CapacityModel.from_root(spark, root))

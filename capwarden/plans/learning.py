@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from capwarden import specs
 from capwarden.functions import cleaning as C
-from capwarden.operators.joins import null_safe_join
+from capwarden.operators.joins import broadcast_if_small, null_safe_join
 from capwarden.plans.model import CapacityModel
 from capwarden.sources.tables import read_capacity
 
@@ -72,15 +72,16 @@ def anomaly_scores(lines: DataFrame, threshold: float = ANOMALY_THRESHOLD, accur
     score = 0.6745 * (units - median) / MAD; when the MAD is 0 the mean
     absolute deviation scaled by 1.2533 stands in, and a group whose lines are
     all equal scores 0.  Lines whose |score| exceeds ``threshold`` are flagged.
+    The groups' statistics are stored first, so that they are broadcast only if they are few.
     """
     keys = ["service_group", "provider_class", "care_level"]
     med = lines.groupBy(*keys).agg(F.percentile_approx("quantity", 0.5, accuracy).alias("group_median"),
                                    F.count(F.lit(1)).alias("group_lines"))
-    dev = null_safe_join(lines, med, keys, "inner").withColumn(
+    dev = null_safe_join(lines, broadcast_if_small(med.checkpoint()), keys, "inner").withColumn(
         "_ad", F.abs(F.col("quantity") - F.col("group_median")))
     spread = dev.groupBy(*keys).agg(F.percentile_approx("_ad", 0.5, accuracy).alias("group_mad"),
                                     F.avg("_ad").alias("_mean_ad"))
-    scored = null_safe_join(dev, spread, keys, "inner")
+    scored = null_safe_join(dev, broadcast_if_small(spread.checkpoint()), keys, "inner")
     diff = (F.col("quantity") - F.col("group_median")).cast("double")
     score = (F.when(F.col("group_mad") > 0, F.lit(0.6745) * diff / F.col("group_mad"))
              .when(F.col("_mean_ad") > 0, diff / (F.lit(1.253314) * F.col("_mean_ad")))

@@ -9,7 +9,7 @@ Both join on exact normalised keys (blocking), never on all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from capwarden.functions import cleaning as C
 from capwarden.operators.graph import connected_components
@@ -43,8 +43,8 @@ def contact_edges(registry: DataFrame) -> DataFrame:
 def provider_contact_clusters(registry: DataFrame) -> DataFrame:
     """Tax ids in clusters of two or more linked by shared contacts, with the cluster's smallest id."""
     comp = connected_components(contact_edges(registry))
-    sized = comp.withColumn("cluster_size", F.count(F.lit(1)).over(Window.partitionBy("component")))
-    return (sized.filter(F.col("cluster_size") > 1)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).filter(F.col("cluster_size") > 1)
+    return (comp.join(sizes, "component")
             .select(F.col("node").alias("tax_id"), F.col("component").alias("cluster_id"), "cluster_size"))
 
 

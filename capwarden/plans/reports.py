@@ -231,8 +231,9 @@ def approx_providers_by_municipality(fact, providers, municipalities, department
                                      rsd: float = 0.01) -> DataFrame:
     """Estimated reporting providers per view group from mergeable HyperLogLog++ sketches."""
     geo = provider_geography(providers, municipalities, departments)
-    return (fact.select("provider_id", "service_name").join(geo, "provider_id")
-            .groupBy("department_name", "municipality_name", service_key().alias("_skey"))
+    offered = fact.groupBy("provider_id", service_key().alias("_skey")).agg(F.min("service_name").alias("service_name"))
+    return (offered.join(geo, "provider_id")
+            .groupBy("department_name", "municipality_name", "_skey")
             .agg(F.min("service_name").alias("service_name"),
                  F.approx_count_distinct("provider_id", rsd).alias("approx_providers"))
             .select("department_name", "municipality_name", "service_name", "approx_providers"))

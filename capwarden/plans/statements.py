@@ -169,6 +169,16 @@ PROFILE_SHAPE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST({n} AS INTEGER) AS column_count FROM {t}"
     for t, n in (("provider_sites", 24), ("capacity_reports", 22), ("feed_pages", 8), ("run_history", 9)))
 
+ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{counted}' AS counted, count(*) AS row_count FROM {t}"
+    + (f" WHERE trim(coalesce({c}, '')) = ''" if c else "")
+    for t, counted, c in (
+        ("provider_sites", "all rows", None), ("provider_sites", "without tax id", "numeroidentificacion"),
+        ("provider_sites", "without municipality", "municipiosede"), ("capacity_reports", "all rows", None),
+        ("capacity_reports", "without tax id", "nit_ips"),
+        ("capacity_reports", "without units", "num_cantidad_capacidad_instalada"),
+        ("capacity_reports", "without cutoff date", "fecha_corte")))
+
 _NULLS = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM {t}"
     for t, cols in _EXTRACTS for c in cols)

@@ -201,7 +201,8 @@ def units_by_cutoff_month(ingested: DataFrame, late: DataFrame) -> DataFrame:
 
 
 def _providers(spark, root):
-    return build_dim_provider(read_registry(spark, root))
+    """The provider dimension, stored once so that no micro-batch builds it again."""
+    return build_dim_provider(read_registry(spark, root)).checkpoint()
 
 
 def _streamed(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ CASES = [
     (audit.run_dedup_exact, R.DEDUP_EXACT_SQL),
     (audit.run_check_primary_key, R.CHECK_PRIMARY_KEY_SQL),
     (audit.run_check_foreign_keys, R.CHECK_FOREIGN_KEYS_SQL),
+    (audit.run_row_counts, R.ROW_COUNTS_SQL),
     (audit.run_check_column_bounds, R.CHECK_COLUMN_BOUNDS_SQL),
     (audit.run_quality_gate, R.QUALITY_GATE_SQL),
 ]

@@ -192,6 +192,13 @@ def test_gate_verdicts(spark):
     assert verdict(Q.quality_gate(providers, orphan, rejects, staged3.union(staged3)))["summary"] == "CON_ADVERTENCIAS"
 
 
+def test_orphans_count_every_line_of_a_missing_provider(spark):
+    providers = spark.createDataFrame([(1,)], "provider_id long")
+    fact = spark.createDataFrame([(1,), (2,), (2,), (None,)], "provider_id long")
+    assert tuple(Q.check_orphans(fact, providers).first()) == ("orphans", Q.FAILED, 3, 0)
+    assert tuple(Q.check_orphans(fact.limit(0), providers).first()) == ("orphans", Q.PASSED, 0, 0)
+
+
 def test_skew_aware_join_keeps_rows_with_null_keys(spark):
     from capwarden.operators.joins import skew_aware_join
     big = spark.range(300).selectExpr("id", "if(id % 3 = 0, null, id % 7) as k")
