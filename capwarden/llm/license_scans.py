@@ -1,20 +1,24 @@
-"""Licences named in texts, by an index of the rare words of licence notices.
+"""Licences named in texts, by a positional index of the rare words of licence texts.
 
-Each notice has a key phrase that must be there word for word.  The phrase's
-rarest word over all documents is looked up in a text; where it stands, the
-phrase's place follows from their distance, the phrase is verified there, and
-the share of the whole notice around it is weighed by the rarity of its words.
+The rarest half of each notice's words, by their frequency over all documents,
+is indexed with the places where they stand in it.  A word of the index that
+stands in a text tells where the notice would start there; where several words
+agree on a start, the notice is there in part or whole.  Each notice also has a
+key phrase, which must stand there word for word.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from capwarden.llm import license_texts as texts
 from capwarden.llm.tables import documents
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -28,6 +32,10 @@ class Notice(NamedTuple):
     key: str
     base: bool = False
 
+    @property
+    def words(self) -> list[str]:
+        return [w for w in re.split(BETWEEN_WORDS, self.text.lower()) if w]
+
 
 NOTICES = (
     Notice("cc-by", "cc by", "cc by", True),
@@ -42,6 +50,11 @@ NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
            "permission is hereby granted free of charge"),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    Notice("mit", texts.MIT, "permission is hereby granted free of charge"),
+    Notice("bsd", texts.BSD, "redistribution and use in source and binary forms"),
+    Notice("isc", texts.ISC, "with or without fee is hereby granted"),
+    Notice("apache-2.0", texts.APACHE_HEADER, "apache license version 2 0"),
+    Notice("gpl-3.0", texts.GPL_3_HEADER, "either version 3 of the license"),
 )
 
 
@@ -56,50 +69,100 @@ def words(text: Column) -> Column:
 
 def rarity(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> dict[str, float]:
     """Inverse document frequency, over all documents, of each word of the notices."""
-    vocabulary = sorted({w for n in notices for w in n.text.split()})
+    vocabulary = sorted({w for n in notices for w in n.words})
     known = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
     met = docs.select(F.explode(F.array_append(F.array_intersect(words(lowered(F.col("text"))), known), F.lit(""))).alias("word"))
     counts = {r.word: r["count"] for r in met.groupBy("word").count().collect()}
     return {w: math.log((counts.get("", 0) + 1) / (counts.get(w, 0) + 1)) + 1 for w in vocabulary}
 
 
+POSTINGS = ("map<string, array<struct<notice: int, at: int, shift: int, weight: double, before_key: int, "
+            "key: array<string>>>>")
+
+
+def postings(notices: tuple[Notice, ...], rare: dict[str, float]) -> dict[str, list[dict]]:
+    """Where each rare word stands in the notices.
+
+    ``weight`` is the word's part of the rarity of all indexed words of the
+    notice, and ``shift`` by how many words a start may move from one word to
+    the next where a text was changed: a tenth of the notice.  The key phrase is
+    kept with its rarest word alone, as ``key`` and ``before_key``, the number
+    of its words before that one.
+    """
+    index = {}
+    for number, notice in enumerate(notices):
+        text, key = notice.words, notice.key.split()
+        before = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
+        rarest = sorted(set(text), key=lambda w: (-rare[w], w))
+        anchor = min(key, key=rarest.index)
+        chosen = {anchor} if notice.base else {anchor, *rarest[:math.ceil(len(rarest) / 2)]}
+        total = sum(rare[w] for w in sorted(chosen))
+        for at, word in enumerate(text):
+            if word in chosen:
+                posting = {"notice": number, "at": at, "shift": len(text) // 10, "weight": rare[word] / total}
+                if at == before + key.index(anchor):
+                    posting.update(before_key=key.index(anchor), key=key)
+                index.setdefault(word, []).append(posting)
+    return index
+
+
 def licensed(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, least: float = 0.5) -> DataFrame:
     """``docs`` with ``n_words`` and ``licenses``, an array of ``(label, base, at, share)``, in place of such columns.
 
     ``at`` is the word at which the key phrase starts, from 0, and ``share`` how
-    much of the notice is there, from 0 to 1; notices with less than ``least`` are
-    left out.  Null and empty texts have no words.
+    much of the notice's rare words is there, from 0 to 1; notices with less than
+    ``least`` are left out.  Null and empty texts have no words.
     """
-    rare = rarity(docs, notices)
-    anchors = [max(n.key.split(), key=lambda w: (rare[w], w)) for n in notices]
-    low = F.col("_low")
-    may_have = F.lit(False)
-    for anchor in sorted(set(anchors)):
-        may_have = may_have | F.contains(low, F.lit(anchor))
+    index = postings(notices, rarity(docs, notices))
+    indexed = F.from_json(F.lit(json.dumps(index)), POSTINGS)
+    anchors = sorted(w for w, places in index.items() if any("key" in p for p in places))
+    low, there = F.col("_low"), F.col("_words")
+    may_have = reduce(Column.__or__, [F.contains(low, F.lit(w)) for w in anchors])
     read = (docs.drop("n_words", "licenses").withColumn("_low", lowered(F.col("text")))
             .withColumns({"_words": words(low), "_may": may_have}))
-    found = F.flatten(F.array(*[_places(n, anchor, rare) for n, anchor in zip(notices, anchors)]))
-    return read.withColumns({
+
+    # Each indexed word that stands in the text, with the start that every one of its places in a notice implies.
+    hits = F.filter(F.transform(there, lambda w, i: F.when(w.isin(list(index)), F.struct(w.alias("word"), i.alias("i")))),
+                    lambda h: h.isNotNull())
+
+    def implied(hit: Column) -> Column:
+        def start(p: Column) -> Column:
+            key_at = hit["i"] - p["before_key"]
+            stands = F.when(key_at >= 0, F.slice(there, key_at + 1, F.size(p["key"])) == p["key"])
+            return F.struct(p["notice"].alias("notice"), (hit["i"] - p["at"]).alias("start"), p["shift"].alias("shift"),
+                            hit["word"].alias("word"), p["weight"].alias("weight"), F.when(stands, key_at).alias("key_at"))
+        return F.transform(F.element_at(indexed, hit["word"]), start)
+
+    starts = F.array_sort(F.flatten(F.transform(hits, implied)))
+    found = read.withColumn("_starts", F.when(F.col("_may"), starts).otherwise(F.array()))
+    return found.withColumn("_first", _first_of_runs(F.col("_starts"))).withColumns({
         "n_words": F.size("_words").cast("long"),
-        "licenses": F.filter(F.when(F.col("_may"), found).otherwise(F.array()), lambda m: m["share"] >= least),
-    }).drop("_low", "_words", "_may")
+        "licenses": _matches(F.col("_starts"), F.col("_first"), notices, least),
+    }).drop("_low", "_words", "_may", "_starts", "_first")
+
+
+def _first_of_runs(starts: Column) -> Column:
+    """Indexes at which another notice begins, or a start too far from the one before to belong to the same text."""
+    def begins(s: Column, i: Column) -> Column:
+        last = F.get(starts, i - 1)
+        same = (last["notice"] == s["notice"]) & (s["start"] - last["start"] <= s["shift"])
+        return F.when(F.coalesce(same, F.lit(False)), None).otherwise(i)
+    return F.filter(F.transform(starts, begins), lambda i: i.isNotNull())
 
 
-def _places(notice: Notice, anchor: str, rare: dict[str, float]) -> Column:
-    text, key = notice.text.split(), notice.key.split()
-    before = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
-    total, there = sum(rare[w] for w in text), F.col("_words")
-    phrase = F.array(*map(F.lit, key))
+def _matches(starts: Column, first: Column, notices: tuple[Notice, ...], least: float) -> Column:
+    about = F.array(*[F.struct(F.lit(n.label).alias("label"), F.lit(n.base).alias("base")) for n in notices])
 
-    def match(at: Column) -> Column:
-        weight = sum((F.when(F.get(there, at + (i - before)) == w, rare[w]).otherwise(0.0) for i, w in enumerate(text)), F.lit(0.0))
-        return F.struct(F.lit(notice.label).alias("label"), F.lit(notice.base).alias("base"), at.cast("long").alias("at"),
-                        F.round(weight / total, 6).alias("share"))
+    def match(begin: Column, i: Column) -> Column:
+        run = F.slice(starts, begin + 1, F.coalesce(F.get(first, i + 1), F.size(starts)) - begin)
+        different = F.array_distinct(F.transform(run, lambda s: F.struct(s["word"].alias("word"), s["weight"].alias("weight"))))
+        share = F.aggregate(different, F.lit(0.0), lambda total, s: total + s["weight"])
+        notice = F.get(about, F.get(starts, begin)["notice"])
+        return F.struct(notice["label"].alias("label"), notice["base"].alias("base"),
+                        F.array_min(F.transform(run, lambda s: s["key_at"])).cast("long").alias("at"),
+                        F.least(F.round(share, 6), F.lit(1.0)).alias("share"))
 
-    # Where the anchor stands, the phrase would start so many words earlier.
-    starts = F.filter(F.transform(there, lambda w, i: F.when(w == anchor, i - key.index(anchor))),
-                      lambda i: i.isNotNull() & (i >= 0))
-    return F.transform(F.filter(starts, lambda i: F.slice(there, i + 1, len(key)) == phrase), match)
+    return F.filter(F.transform(first, match), lambda m: m["at"].isNotNull() & (m["share"] >= least))
 
 
 def run_license_scans(spark: SparkSession, root: str) -> DataFrame:
