@@ -2,8 +2,9 @@
 
 Vectors are turned into 64-bit codes whose rotation is learnt from a sample.
 Codes are cut into four substrings, each with an index of its own.  Two codes
-at most ``radius`` bits apart have a substring at most a quarter of that apart,
-so the indexes give every code within the radius; those are ranked by the
+fewer than 4 * (s + 1) bits apart have a substring at most s bits apart, so
+looking up all values within s bits gives every code within that radius.  Each
+query widens its radius until enough codes lie inside; those are ranked by the
 distance of the original vectors.
 
 Rows are dealt to blocks of bounded size, each with its indexes, and queries
@@ -25,11 +26,11 @@ PAIRS_AT_ONCE = 1 << 19
 
 
 class Codes(NamedTuple):
-    """A learnt code: centre and rotation of the vectors, and the bits within which neighbours lie."""
+    """A learnt code: centre and rotation of the vectors, and the share of all codes among which neighbours lie."""
 
     centre: np.ndarray
     rotation: np.ndarray
-    radius: int
+    depth: float
 
     def of(self, vectors: np.ndarray) -> np.ndarray:
         bits = (vectors - self.centre) @ self.rotation > 0
@@ -37,7 +38,7 @@ class Codes(NamedTuple):
 
 
 def fit(sample: np.ndarray, k: int = 10, found: float = 0.97, rounds: int = 30, seed: int = 5) -> Codes:
-    """Turns the main axes until signs lose least, and measures the radius that holds ``found`` of all neighbours."""
+    """Turns the main axes until signs lose least, and measures how many codes hold ``found`` of all neighbours."""
     draw = np.random.default_rng(seed)
     centre = sample.mean(axis=0)
     axes = np.linalg.svd(sample - centre, full_matrices=False)[2][:BITS].T
@@ -47,36 +48,73 @@ def fit(sample: np.ndarray, k: int = 10, found: float = 0.97, rounds: int = 30,
     for _ in range(rounds):
         left, _, right = np.linalg.svd(flat.T @ np.sign(flat @ turn))
         turn = left @ right
-    codes = Codes(centre, axes @ turn, BITS)
+    codes = Codes(centre, axes @ turn, 1.0)
     own, asked = codes.of(sample), draw.permutation(len(sample))[:200]
-    apart = []
+    among = []
     for i in asked:
         near = np.argsort(((sample - sample[i]) ** 2).sum(axis=1), kind="stable")[1:k + 1]
-        apart.extend(np.bitwise_count(own[near] ^ own[i]))
-    return codes._replace(radius=int(np.quantile(apart, found, method="higher")) if apart else BITS)
+        apart = np.bitwise_count(own ^ own[i])
+        among.extend(np.searchsorted(np.sort(apart), apart[near], side="right") / len(sample))
+    return codes._replace(depth=float(np.quantile(among, found, method="higher")) if among else 1.0)
+
+
+def substrings(codes: np.ndarray) -> np.ndarray:
+    return codes.view(np.uint16).reshape(-1, PARTS)
+
+
+class SubstringIndex:
+    """For each of the four substrings of codes, the rows that hold each value."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes, self.parts = codes, []
+        for part in substrings(codes).T:
+            rows = np.argsort(part, kind="stable")
+            self.parts.append((rows, *np.unique(part[rows], return_index=True, return_counts=True)))
+
+    def found_at(self, asked: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(query, row, distance)`` of codes whose nearest substring is exactly ``bits`` from the query's."""
+        out = []
+        for number, (rows, values, first, count) in enumerate(self.parts):
+            q, value = np.nonzero(np.bitwise_count(substrings(asked)[:, number, None] ^ values) == bits)
+            n = count[value]
+            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            q, r = np.repeat(q, n), rows[np.repeat(first[value], n) + within]
+            apart = np.bitwise_count(substrings(asked[q] ^ self.codes[r]))
+            # A code that several substrings lead to is taken from the first of the nearest ones.
+            new = apart.argmin(axis=1) == number
+            out.append((q[new], r[new], apart[new].sum(axis=1)))
+        return tuple(map(np.concatenate, zip(*out)))
+
+    def candidates(self, asked: np.ndarray, asked_ids: np.ndarray, ids: np.ndarray, enough: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, row)`` for all codes within the first radius that holds ``enough`` rows of other ids than the query's."""
+        open_, held = np.arange(len(asked)), (np.empty(0, int),) * 3
+        done = []
+        for bits in range(BITS // PARTS + 1):
+            q, r, apart = self.found_at(asked[open_], bits)
+            q = open_[q]
+            other = asked_ids[q] != ids[r]
+            held = tuple(np.concatenate([a, b[other]]) for a, b in zip(held, (q, r, apart)))
+            inside = held[2] < PARTS * (bits + 1)
+            full = np.bincount(held[0][inside], minlength=len(asked)) >= enough
+            if bits == BITS // PARTS:
+                full[:], inside = True, np.ones_like(inside)
+            done.append((held[0][inside & full[held[0]]], held[1][inside & full[held[0]]]))
+            held, open_ = tuple(a[~full[held[0]]] for a in held), open_[~full[open_]]
+            if not len(open_):
+                break
+        return tuple(map(np.concatenate, zip(*done)))
 
 
 def search_block(codes: Codes, queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query, id, distance)`` of each query's ``k`` nearest within the radius, or of all rows where too few are."""
-    own, asked = codes.of(rows), codes.of(queries)
-    split = lambda c: c.view(np.uint16).reshape(-1, PARTS)
-    indexes = [np.unique(part, return_inverse=True) for part in split(own).T]
+    """``(query, id, distance)`` of each query's ``k`` nearest among the codes around its own."""
+    index, asked = SubstringIndex(codes.of(rows)), codes.of(queries)
+    enough = max(k, math.ceil(codes.depth * len(rows)))
     out = []
     step = max(1, PAIRS_AT_ONCE // (8 * len(rows)))
     for at in range(0, len(queries), step):
         some = slice(at, at + step)
-        met = np.zeros((len(asked[some]), len(rows)), bool)
-        for (values, bucket), part in zip(indexes, split(asked[some]).T):
-            met |= (np.bitwise_count(part[:, None] ^ values) <= codes.radius // PARTS)[:, bucket]
-        other = query_ids[some, None] != ids
-        met &= other
-        q, r = np.nonzero(met)
-        near = np.bitwise_count(asked[some][q] ^ own[r]) <= codes.radius
-        few = np.bincount(q[near], minlength=len(met)) < k
-        known = near & ~few[q]
-        rest = np.nonzero(other & few[:, None])
-        q, r = np.concatenate([q[known], rest[0]]), np.concatenate([r[known], rest[1]])
+        q, r = index.candidates(asked[some], query_ids[some], ids, enough)
         distance = np.sqrt(((queries[some][q] - rows[r]) ** 2).sum(axis=1))
         order = np.lexsort((ids[r], distance, q))
         q, r, distance = q[order], r[order], distance[order]
