@@ -36,6 +36,13 @@ SELECT t.extracted_at, CAST(count(f.provider_id) AS BIGINT) AS row_count, CAST(c
 FROM times t LEFT JOIN archived_facts f ON t.extracted_at = f.extracted_at
 WHERE t.n > (SELECT max(n) - 3 FROM times) GROUP BY ALL""").replace("\n\n,", "\n,")
 
+WAREHOUSE_ROLLBACK_SQL = with_model(f"""
+,{_ARCHIVE}
+SELECT CAST(row_number() OVER (ORDER BY a.ingest_ord) AS BIGINT) AS capacity_id, p.provider_id, a.service_code, a.service_name,
+       a.quantity, a.cutoff_date
+FROM archive a JOIN dim_provider p ON a.nit_ips = p.tax_id
+WHERE a.extracted_at = (SELECT max(extracted_at) FROM times WHERE extracted_at <= TIMESTAMP '2025-01-15 00:00:00')""").replace("\n\n,", "\n,")
+
 CAPACITY_LINE_HISTORY_SQL = f"""
 WITH {_ARCHIVE},
 lines AS (

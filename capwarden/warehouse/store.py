@@ -169,6 +169,24 @@ class Warehouse:
         rows = self.manifests().filter(F.col("table_name") == name).select("version", "published_at").distinct()
         return sorted(map(tuple, rows.collect()))
 
+    def restore(self, names: list[str], at: dt.datetime) -> tuple[str, bool]:
+        """Puts the tables ``names`` back in force as they were at a given time, all together.
+
+        A new manifest names the folders of that time, so nothing is copied and
+        versions published since can still be read by their times.  Returns the
+        restored version, and whether anything changed.
+        """
+        then, now = self._published(at), self._published()
+        missing = [name for name in names if name not in then]
+        if missing:
+            raise KeyError(f"not published at {at}: {', '.join(missing)}")
+        entries = {name: [(r.path, r.row_count) for r in then[name]] for name in names}
+        restored = max(then[name][0].version for name in names)
+        if all(entries[name] == [(r.path, r.row_count) for r in now[name]] for name in names):
+            return restored, False
+        self.publish(entries, new_version(), as_of=then[names[0]][0].as_of)
+        return restored, True
+
     def appended(self, name: str, rows: DataFrame, version: str) -> list[tuple[str, int]]:
         """Writes rows beside a published table's folders and returns all of them, for ``publish``.
 
