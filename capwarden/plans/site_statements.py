@@ -69,3 +69,20 @@ SELECT municipality_code, service_group, CAST(count(DISTINCT c_digo_sede) FILTER
        CAST(sum(units) FILTER (closed) AS BIGINT) AS lost_units,
        CAST(coalesce(sum(units) FILTER (NOT closed), 0) AS BIGINT) AS remaining_units
 FROM placed GROUP BY ALL HAVING count(*) FILTER (closed) > 0"""))
+
+CAPACITY_DROP_ALERTS_SQL = _tidy(with_model(f"""
+, dated AS (
+  SELECT DISTINCT f.ingest_ord, f.provider_id, f.c_digo_sede, {_label("f.service_code")} AS service_group,
+         {_label("f.service_name")} AS service, f.quantity, f.cutoff_date, t.loaded_at
+  FROM fact_capacity f JOIN cap_text t USING (ingest_ord)
+  WHERE f.c_digo_sede IS NOT NULL AND f.cutoff_date <= CAST(t.loaded_at AS DATE)
+        AND regexp_full_match(t.u, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        AND try_cast(t.u AS DOUBLE) > -2147483649 AND try_cast(t.u AS DOUBLE) < 2147483648),
+pairs AS (
+  SELECT a.*, b.ingest_ord AS previous_ord, b.quantity AS previous_units, b.cutoff_date AS previous_date
+  FROM dated a JOIN dated b ON a.provider_id = b.provider_id AND a.c_digo_sede = b.c_digo_sede
+       AND a.service_group IS NOT DISTINCT FROM b.service_group AND a.service IS NOT DISTINCT FROM b.service
+       AND (b.loaded_at < a.loaded_at OR (b.loaded_at = a.loaded_at AND b.ingest_ord < a.ingest_ord))
+  QUALIFY row_number() OVER (PARTITION BY a.ingest_ord ORDER BY b.cutoff_date DESC, b.loaded_at DESC, b.ingest_ord DESC) = 1)
+SELECT ingest_ord, provider_id, c_digo_sede, service_group, service, previous_ord, previous_units, quantity AS units
+FROM pairs WHERE previous_units > 0 AND previous_date <= cutoff_date AND quantity <= 0.5 * previous_units"""))
