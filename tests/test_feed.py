@@ -2,9 +2,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from capwarden import specs
 from capwarden.sources import feed, statements as R
+from capwarden.sources.tables import PAGES_AT_ONCE, read_feed_pages
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "odd"])
@@ -118,3 +120,34 @@ def test_damaged_last_page_fails_with_its_offset(spark):
     pages = _pages(spark, [("d", 0, 1, 200, whole), ("d", 2, 1, 200, cut)])
     with pytest.raises(Exception, match="page at offset 2 is not a whole JSON array"):
         feed.land_feed_pages(pages, datasets=("d",)).collect()
+
+
+def test_summary_counts_the_records_with_each_key_of_a_page(spark):
+    pages = _pages(spark, [("d", 0, 1, 200, '[{"a": "1"}, {"a": "2", "b": "3"}, {"a": null}]'), ("d", 3, 1, 200, '[{"c": 4}]')])
+    found = feed.page_summary(feed.page_records(pages)).select("page_offset", "key", "n").collect()
+    assert {tuple(r) for r in found} == {(0, "a", 2), (0, "b", 1), (0, None, 3), (3, "c", 1), (3, None, 1)}
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    bodies = [("d", i, 1, 200, '[{"a": "1"}]') for i in range(40)]
+    _pages(spark, bodies).coalesce(1).write.parquet(f"{scratch}/feed_pages.parquet")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        records = feed.page_records(read_feed_pages(spark, scratch))
+        assert records.select(F.spark_partition_id()).distinct().count() > 1
+        assert records.count() == 40
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_reading_pages_leaves_the_session_as_it_was(spark, scratch):
+    _pages(spark, [("d", 0, 1, 200, '[{"a": "1"}]')]).write.parquet(f"{scratch}/feed_pages.parquet")
+    size = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(size)
+    pages = read_feed_pages(spark, scratch)
+    scan = pages._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation()
+    assert scan.sparkSession().conf().get(size) == str(PAGES_AT_ONCE)
+    assert spark.conf.get(size) == before and not spark.catalog.listTables("global_temp")
+    assert pages.join(spark.createDataFrame([(0,)], "page_offset bigint"), "page_offset").count() == 1
