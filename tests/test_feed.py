@@ -151,3 +151,25 @@ def test_reading_pages_leaves_the_session_as_it_was(spark, scratch):
     assert scan.sparkSession().conf().get(size) == str(PAGES_AT_ONCE)
     assert spark.conf.get(size) == before and not spark.catalog.listTables("global_temp")
     assert pages.join(spark.createDataFrame([(0,)], "page_offset bigint"), "page_offset").count() == 1
+
+
+def test_page_bodies_are_moved_once(spark, scratch):
+    _pages(spark, [("d", i, 1, 200, '[{"a": "1"}]') for i in range(4)]).write.parquet(f"{scratch}/feed_pages.parquet")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        landed = feed.land_feed_pages(read_feed_pages(spark, scratch), datasets=("d",))
+        plan = landed._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "map<" not in plan
+        assert landed.count() == 4
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_keys_are_compared_exactly(spark):
+    pages = _pages(spark, [("d", 0, 1, 200, '[{"a": "1", "A": 2, "a.b": 3.5}, {"a": null, "A": "x"}, null]')])
+    landed = feed.land_feed_pages(pages, datasets=("d",))
+    assert landed.columns == ["dataset_id", "record_ord", "A", "a", "a.b"]
+    assert sorted(map(tuple, landed.collect()), key=lambda r: r[1]) == [
+        ("d", 0, "2", "1", "3.5"), ("d", 1, "x", None, None), ("d", 2, None, None, None)]
