@@ -41,3 +41,8 @@ def test_upsert_keeps_existing_ids(spark, root):
     assert all(new[t] == i for t, i in old.items())
     ids = sorted(new.values())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_pages_are_landed_before_units_are_compared(spark, data_root):
+    delta = changes.run_capacity_snapshot_delta(spark, f"{data_root}/sf0.001")
+    assert "from_json" not in delta._jdf.queryExecution().executedPlan().toString()
