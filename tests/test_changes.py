@@ -46,3 +46,8 @@ def test_upsert_keeps_existing_ids(spark, root):
 def test_pages_are_landed_before_units_are_compared(spark, data_root):
     delta = changes.run_capacity_snapshot_delta(spark, f"{data_root}/sf0.001")
     assert "from_json" not in delta._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pages_are_scanned_before_registries_are_compared(spark, data_root):
+    diff = changes.run_registry_snapshot_diff(spark, f"{data_root}/sf0.001")
+    assert "http_status" not in diff._jdf.queryExecution().executedPlan().toString()

@@ -167,6 +167,13 @@ def test_page_bodies_are_moved_once(spark, scratch):
         spark.conf.set(threshold, before)
 
 
+def test_pages_are_scanned_before_their_records_are_read(spark, scratch):
+    _pages(spark, [("d", i, 1, 200, f'[{{"a": "{i}"}}]') for i in range(40)]).coalesce(1).write.parquet(f"{scratch}/feed_pages.parquet")
+    landed = feed.land_feed_pages(read_feed_pages(spark, scratch), datasets=("d",))
+    assert "FileScan" not in landed._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.record_ord, r.a) for r in landed.collect()) == [(i, str(i)) for i in range(40)]
+
+
 def test_keys_are_compared_exactly(spark):
     pages = _pages(spark, [("d", 0, 1, 200, '[{"a": "1", "A": 2, "a.b": 3.5}, {"a": null, "A": "x"}, null]')])
     landed = feed.land_feed_pages(pages, datasets=("d",))
