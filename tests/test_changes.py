@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from capwarden import specs
 from capwarden.plans import changes, statements as R, runlog
 
 
@@ -51,3 +52,14 @@ def test_pages_are_landed_before_units_are_compared(spark, data_root):
 def test_pages_are_scanned_before_registries_are_compared(spark, data_root):
     diff = changes.run_registry_snapshot_diff(spark, f"{data_root}/sf0.001")
     assert "http_status" not in diff._jdf.queryExecution().executedPlan().toString()
+
+
+def test_appended_records_are_found_without_a_join(spark):
+    cols = specs.CAPACITY_COLUMNS
+    line = lambda *start: (*start, *[None] * (len(cols) - 1))
+    shape = ", ".join(f"{c} string" for c in cols)
+    staged = spark.createDataFrame([line("a"), line("a"), line(None)], shape)
+    incoming = spark.createDataFrame([line(5, "b"), line(3, "b"), line(0, "a"), line(1, None), line(2, "")], f"record_ord long, {shape}")
+    new = changes.staging_append_dedup(staged, incoming)
+    assert "Join" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.record_ord, r[1]) for r in new.collect()) == [(2, ""), (3, "b")]
