@@ -54,6 +54,11 @@ def test_pages_are_scanned_before_registries_are_compared(spark, data_root):
     assert "http_status" not in diff._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pages_are_parsed_once_for_the_provider_history(spark, data_root):
+    history = changes.run_provider_history_scd2(spark, f"{data_root}/sf0.001")
+    assert "from_json" not in history._jdf.queryExecution().executedPlan().toString()
+
+
 def test_appended_records_are_found_without_a_join(spark):
     cols = specs.CAPACITY_COLUMNS
     line = lambda *start: (*start, *[None] * (len(cols) - 1))
