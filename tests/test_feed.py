@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from capwarden import specs
 from capwarden.sources import feed, statements as R
-from capwarden.sources.tables import PAGES_AT_ONCE, read_feed_pages
+from capwarden.sources.tables import PAGES_AT_ONCE, PIECE_BYTES, read_feed_pages
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "odd"])
@@ -180,3 +180,17 @@ def test_keys_are_compared_exactly(spark):
     assert landed.columns == ["dataset_id", "record_ord", "A", "a", "a.b"]
     assert sorted(map(tuple, landed.collect()), key=lambda r: r[1]) == [
         ("d", 0, "2", "1", "3.5"), ("d", 1, "x", None, None), ("d", 2, None, None, None)]
+
+
+def test_packed_pages_are_read_in_small_pieces(spark, scratch):
+    _pages(spark, [("d", 0, 1, 200, '[{"a": "1"}]')]).write.parquet(f"{scratch}/feed_pages.parquet")
+    scan = read_feed_pages(spark, scratch)._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation()
+    options = scan.options()
+    assert options.apply("parquet.read.allocation.size") == str(PIECE_BYTES)
+    assert options.apply("parquet.hadoop.vectored.io.enabled") == "false"
+
+
+def test_a_task_gets_few_of_the_landed_pages(spark):
+    landed = feed.land_feed_pages(_pages(spark, [("d", i, 1, 200, '[{"a": "1"}]') for i in range(80)]), datasets=("d",))
+    assert landed.count() == 80
+    assert landed.select(F.spark_partition_id()).distinct().count() > 2 * feed.SCANS
